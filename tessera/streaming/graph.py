@@ -105,7 +105,7 @@ class StreamingComponents:
             return
         new = batch.where(F.col("dst").isNotNull()).select("src", "dst")
         labels = self.labels()
-        ends = new.select(F.col("src").alias("id")).unionByName(new.select(F.col("dst").alias("id"))).distinct()
+        ends = batch.select(F.col("src").alias("id")).unionByName(new.select(F.col("dst").alias("id"))).distinct()
         roots = labels.join(ends, "id", "left_semi").select("component").distinct()
         affected = labels.join(roots, "component", "left_semi")
         pairs = new.unionByName(affected.select(F.col("id").alias("src"), F.col("component").alias("dst")))
