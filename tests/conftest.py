@@ -39,4 +39,5 @@ def data_dir():
 def rows(df, *cols):
     """Sorted list of tuples of the given columns (all columns if none)."""
     cols = cols or tuple(df.columns)
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    key = lambda t: tuple((x is not None, x) if x is not None else (False, 0) for x in t)
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=key)

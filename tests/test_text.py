@@ -94,7 +94,7 @@ def test_csv_reader_modes(spark, scratch):
         fh.write("1,2,3\n\n1,x,2\n")
     with pytest.raises(Exception):
         readers.read_matrix(spark, path).collect()
-    assert rows(readers.read_matrix(spark, path, mode="PERMISSIVE")) == [(1, 2, 3.0), (1, None, 2.0)]
+    assert rows(readers.read_matrix(spark, path, mode="PERMISSIVE")) == [(1, None, 2.0), (1, 2, 3.0)]
     with open(f"{scratch}/q.txt", "w") as fh:
         fh.write('"a,b",1\n')
     assert [tuple(r) for r in readers.read_untyped(spark, f"{scratch}/q.txt", ["x", "y", "z"]).collect()] == [('"a', 'b"', "1")]
