@@ -147,15 +147,17 @@ def propagate(
             done = 0
         else:
             state = store.load(done)
+        settled = None
         while (rounds is None or done < rounds) and done < max_rounds:
             if stop_after is not None and done >= stop_after:
                 raise StopRequested(f"stopped after round {done}")
             core = state.select("id", "component", "changed")
             frontier = core.where(F.col("changed") == done)
-            if rounds is None and frontier.isEmpty():
+            if rounds is None and (settled if settled is not None else frontier.isEmpty()):
                 break
             nxt = _apply_round(core, _offers(link_table, frontier), done + 1)
-            state = store.save(done + 1, widen(nxt))
+            state = store.save(done + 1, widen(nxt), observe={"changed": F.count_if(F.col("changed") == done + 1)})
+            settled = store.last_metrics["changed"] == 0
             done += 1
         if rounds is None and done >= max_rounds:
             raise RuntimeError(f"labels did not settle within {max_rounds} rounds")

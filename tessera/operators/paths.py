@@ -95,12 +95,13 @@ def relax(
             done = 0
         else:
             state = store.load(done)
+        settled = None
         while rounds is None or done < rounds:
             if stop_after is not None and done >= stop_after:
                 raise StopRequested(f"stopped after round {done}")
             frontier = state.where(F.col("changed") == done)
             if rounds is None:
-                if frontier.isEmpty():
+                if settled if settled is not None else frontier.isEmpty():
                     break
                 if done >= cycle_check_after:
                     if vertex_bound is None:
@@ -110,7 +111,8 @@ def relax(
                     if done >= vertex_bound:
                         raise ValueError("a negative-weight cycle is reachable from the source")
             nxt = apply_offers(state.select("id", "distance", "changed"), relax_offers(graph, frontier), done + 1)
-            state = store.save(done + 1, nxt)
+            state = store.save(done + 1, nxt, observe={"improved": F.count_if(F.col("changed") == done + 1)})
+            settled = store.last_metrics["improved"] == 0
             done += 1
         return state
     finally:

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,7 @@ class RoundStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_rounds"
         self.attempt = uuid.uuid4().hex[:8]
+        self.last_metrics: dict = {}
 
     def _log(self) -> DataFrame | None:
         try:
@@ -56,16 +57,23 @@ class RoundStore:
             reader = reader.schema(schema)
         return reader.parquet(paths[round_no])
 
-    def save(self, round_no: int, state: DataFrame) -> DataFrame:
-        """Write the state of ``round_no``, record it, and return it read back."""
+    def save(self, round_no: int, state: DataFrame, observe: dict[str, Column] | None = None) -> DataFrame:
+        """Write the state of ``round_no``, record it, and return it read back.
+
+        ``observe`` names aggregate expressions computed while the state is
+        written (no extra pass); their values are left in ``last_metrics``.
+        """
         path = f"{self.root}/round-{round_no:05d}-{self.attempt}"
+        observation = None
+        if observe:
+            observation = Observation(f"round-{round_no}-{self.attempt}")
+            state = state.observe(observation, *[c.alias(n) for n, c in observe.items()])
         state.write.parquet(path)
-        (
-            self.spark.createDataFrame([(round_no, path)], _LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.log_path)
+        self.last_metrics = observation.get if observation is not None else {}
+        record = self.spark.range(0, 1, 1, 1).select(
+            F.lit(round_no).cast("int").alias("round"), F.lit(path).alias("path")
         )
+        record.write.mode("append").parquet(self.log_path)
         return self.spark.read.schema(state.schema).parquet(path)
 
     def history(self, schema: StructType | None = None) -> Iterator[tuple[int, DataFrame]]:

@@ -60,13 +60,16 @@ class EdgeIngest:
         rows.write.mode("append").partitionBy("ingest_day").parquet(path)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*COLUMNS)
-        day_rows = batch.select(F.to_date("ingested_at").alias("d")).distinct().collect()
-        days = [r["d"] for r in day_rows]
-        if not days:
-            return
-        self._append_new(complete(batch), self.clean_path, days)
-        self._append_new(incomplete(batch), self.quarantine_path, days)
+        batch = batch.select(*COLUMNS).persist()
+        try:
+            day_rows = batch.select(F.to_date("ingested_at").alias("d")).distinct().collect()
+            days = [r["d"] for r in day_rows]
+            if not days:
+                return
+            self._append_new(complete(batch), self.clean_path, days)
+            self._append_new(incomplete(batch), self.quarantine_path, days)
+        finally:
+            batch.unpersist()
 
     def clean(self) -> DataFrame:
         return self.spark.read.schema(schemas.EDGE_OBSERVATIONS + ", ingest_day date").parquet(self.clean_path).select(*COLUMNS)
