@@ -1,4 +1,4 @@
-"""Table-level jobs against the reference SQL kept beside them, run in DuckDB on the same tables."""
+"""Table-level jobs against the SQL statements kept beside them, run in DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -100,7 +100,7 @@ def bag(rows):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_sql(spark, data_dir, job, sql):
     folder = os.path.join(data_dir, "sf0.001")
     got = [tuple(r) for r in job(spark, folder).collect()]
     assert bag(got) == bag(duck(sql, folder))

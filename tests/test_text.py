@@ -102,6 +102,7 @@ def test_csv_reader_modes(spark, scratch):
 
 def test_tables_load_twice_leaves_one_copy(spark, scratch):
     recreate_table(spark, "t_people", "name STRING, dno INT", f"{scratch}/t")
+    # Made-up names with padding and a comma, to check they survive the text table.
     people = spark.createDataFrame([(" Padded Name ", 1), ("With, Comma", 2)], "name string, dno int")
     load_table(spark, "t_people", people)
     table = load_table(spark, "t_people", people)
