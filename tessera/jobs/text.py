@@ -236,3 +236,21 @@ def source_distances_from_files(spark: SparkSession, input_path: str, scratch: s
 
 def source_distances_from_text(spark: SparkSession, folder: str) -> DataFrame:
     return run_distances_from_lines(spark, raw_lines(spark, folder), new_workspace(spark, "distances_from_text"))
+
+
+COMPONENTS_FROM_TEXT_SQL = f"""WITH RECURSIVE adj AS ({READ_ADJACENCY_SQL}),
+links AS (SELECT DISTINCT src, dst FROM (SELECT id AS src, unnest(neighbors) AS dst FROM adj)),
+seeds AS (SELECT DISTINCT id FROM adj),
+spread(id, component, hop) AS (
+  SELECT id, id, 0 FROM seeds
+  UNION
+  SELECT l.dst, s.component, s.hop + 1 FROM spread s JOIN links l ON l.src = s.id WHERE s.hop < 5),
+labels AS (SELECT id, min(component) AS component FROM spread GROUP BY id)
+SELECT component, count(*) AS size FROM labels GROUP BY component"""
+
+DISTANCES_FROM_TEXT_SQL = f"""WITH RECURSIVE e AS ({READ_EDGE_LINES_SQL}),
+walk(id, distance, hop) AS (
+  SELECT CAST(0 AS BIGINT), CAST(0 AS BIGINT), 0
+  UNION
+  SELECT e.dst, w.distance + e.weight, w.hop + 1 FROM walk w JOIN e ON e.src = w.id WHERE w.hop < 4)
+SELECT id, min(distance) AS distance FROM walk GROUP BY id"""

@@ -66,6 +66,8 @@ CASES = [
     (tj.read_untyped_staff_fields, tj.READ_UNTYPED_SQL),
     (tj.matrix_product_from_text, tj.PRODUCT_FROM_TEXT_SQL),
     (tj.sum_partial_products_text, tj.SUM_PARTIALS_SQL),
+    (tj.component_sizes_from_text, tj.COMPONENTS_FROM_TEXT_SQL),
+    (tj.source_distances_from_text, tj.DISTANCES_FROM_TEXT_SQL),
     (stj.edge_stream_ingest, stj.INGEST_SQL),
     (stj.current_edge_weights, stj.CURRENT_WEIGHTS_SQL),
     (stj.late_edge_report, stj.LATE_REPORT_SQL),
