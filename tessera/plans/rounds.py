@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import is_fresh
+
 _LOG_SCHEMA = "round int, path string"
 
 
@@ -31,8 +33,12 @@ class RoundStore:
         self.log_path = f"{self.root}/_rounds"
         self.attempt = uuid.uuid4().hex[:8]
         self.last_metrics: dict = {}
+        # A store in a workspace made by this process has no saved rounds until it saves one.
+        self._empty = is_fresh(self.root)
 
     def _log(self) -> DataFrame | None:
+        if self._empty:
+            return None
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
@@ -74,6 +80,7 @@ class RoundStore:
             F.lit(round_no).cast("int").alias("round"), F.lit(path).alias("path")
         )
         record.write.mode("append").parquet(self.log_path)
+        self._empty = False
         return self.spark.read.schema(state.schema).parquet(path)
 
     def history(self, schema: StructType | None = None) -> Iterator[tuple[int, DataFrame]]:
