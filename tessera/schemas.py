@@ -1,9 +1,7 @@
-"""Schemas of the data model, as DDL strings and StructTypes."""
+"""Schemas of the data model, as DDL strings."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType, _parse_datatype_string
-
 MATRIX = "i long, j long, v double"
 PRODUCTS = "i long, shared long, j long, v double"
 TAGGED = "shared long, tag int, idx long, v double"
@@ -21,13 +19,6 @@ EDGE_OBSERVATIONS = (
 MATRIX_ENTRIES = "matrix string, i long, j long, v double, loaded_at timestamp"
 
 
-def struct(ddl: str) -> StructType:
-    """StructType of a DDL string such as ``'i long, j long'``."""
-    parsed = _parse_datatype_string(ddl)
-    assert isinstance(parsed, StructType)
-    return parsed
-
-
 def require_columns(df, *names: str) -> None:
     """Raise ValueError if ``df`` lacks any of the named columns."""
     missing = [n for n in names if n not in df.columns]
