@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.operators.skew import heavy_keys, salted_join
 from tessera.plans.rounds import RoundStore, StopRequested
 
 STATE_SCHEMA = "id long, component long, changed int"
@@ -97,10 +98,16 @@ def asymmetric_links(adjacency: DataFrame) -> DataFrame:
     return lk.join(reverse, ["src", "dst"], "left_anti")
 
 
-def _offers(link_table: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Smallest label each vertex is offered by the frontier's out-links."""
+def _offers(link_table: DataFrame, frontier: DataFrame, hot_sources: dict | None = None) -> DataFrame:
+    """Smallest label each vertex is offered by the frontier's out-links.
+
+    Vertices with very long lines (``hot_sources``) have their links spread
+    over salted sub-keys; the minimum per head is partially aggregated before
+    its shuffle, so a head listed by many lines does not load one task either.
+    """
+    senders = frontier.select(F.col("id").alias("src"), "component")
     return (
-        link_table.join(frontier.select(F.col("id").alias("src"), "component"), "src")
+        salted_join(link_table, senders, "src", hot_sources or {}, {}, ["dst"], ["component"])
         .groupBy(F.col("dst").alias("id"))
         .agg(F.min("component").alias("offer"))
     )
@@ -125,6 +132,7 @@ def propagate(
     max_rounds: int = 10_000,
     stop_after: int | None = None,
     extra_state=None,
+    hops_per_save: int = 1,
 ) -> DataFrame:
     """Run minimum-label propagation with per-round saved state.
 
@@ -134,12 +142,15 @@ def propagate(
     continues from its newest saved round. ``stop_after`` raises
     ``StopRequested`` once that round is saved (for exercising resume).
     ``extra_state(state) -> DataFrame`` may widen what is saved each round; the
-    three state columns must stay in it.
+    three state columns must stay in it. With ``rounds=None`` only the final
+    labels matter, so ``hops_per_save`` rounds are planned together between
+    two saves.
     """
     spark = adjacency.sparkSession
     link_table = links(adjacency).persist(StorageLevel.MEMORY_AND_DISK)
     widen = extra_state or (lambda s: s)
     try:
+        hot_sources = heavy_keys(link_table, "src")
         done = store.latest_round()
         if done is None:
             seeds = seed_labels(adjacency).withColumn("changed", F.lit(0))
@@ -155,10 +166,14 @@ def propagate(
             frontier = core.where(F.col("changed") == done)
             if rounds is None and (settled if settled is not None else frontier.isEmpty()):
                 break
-            nxt = _apply_round(core, _offers(link_table, frontier), done + 1)
-            state = store.save(done + 1, widen(nxt), observe={"changed": F.count_if(F.col("changed") == done + 1)})
+            step = 1 if rounds is not None else max(1, hops_per_save)
+            nxt = core
+            for hop in range(done, done + step):
+                sending = nxt.where(F.col("changed") == hop)
+                nxt = _apply_round(nxt, _offers(link_table, sending, hot_sources), hop + 1)
+            state = store.save(done + step, widen(nxt), observe={"changed": F.count_if(F.col("changed") == done + step)})
             settled = store.last_metrics["changed"] == 0
-            done += 1
+            done += step
         if rounds is None and done >= max_rounds:
             raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
         return state

@@ -9,10 +9,11 @@ Scale notes
 -----------
 The product's join emits, per shared index s, (left entries at s) x (right
 entries at s) rows. Repeated coordinates are summed on each operand first,
-which is exact by distributivity and shrinks the join's inputs. Skew on a hot
-shared index is left to adaptive execution's skew-join splitting, which cuts
-the hot partition of the larger side into chunks that each meet the other side;
-the per-cell sum is partially aggregated on the map side before its shuffle.
+which is exact by distributivity and shrinks the join's inputs. A shared index
+holding a large share of either operand is found with a bounded pass
+(:func:`tessera.operators.skew.heavy_keys`) and split into sub-keys, so its
+partial products are spread over many tasks instead of one; the per-cell sum
+is partially aggregated on the map side before its shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.operators.skew import DEFAULT_SHARE, heavy_keys, salted_join
 from tessera.schemas import require_columns
 
 
@@ -41,28 +43,43 @@ def sum_cells(entries: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> DataFra
     return entries.groupBy(*keys).agg(F.sum("v").alias("v"))
 
 
-def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
+def hot_shared_indices(m: DataFrame, n: DataFrame, share: float | None = DEFAULT_SHARE) -> tuple[dict, dict]:
+    """Hot shared indices of M (by column) and of N (by row), each with its number of sub-keys."""
+    if not share:
+        return {}, {}
+    return heavy_keys(m, "j", share), heavy_keys(n, "i", share)
+
+
+def partial_products(
+    m: DataFrame, n: DataFrame, hot: tuple[dict, dict] | None = None
+) -> DataFrame:
     """Every term of the product: one row per (M entry, N entry) with M.j = N.i.
 
     Returns ``(i, shared, j, v)`` where v = M.v * N.v. Repeated entries pair as
-    often as they occur.
+    often as they occur. ``hot`` gives the hot shared indices of each side
+    (found here when not given); they are joined as salted sub-keys.
     """
+    hot_m, hot_n = hot if hot is not None else hot_shared_indices(m, n)
     left = m.select(F.col("i"), F.col("j").alias("shared"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("shared"), F.col("j"), F.col("v").alias("nv"))
-    return left.join(right, "shared").select(
-        "i", "shared", "j", (F.col("mv") * F.col("nv")).alias("v")
-    )
+    joined = salted_join(left, right, "shared", hot_m, hot_n, ["i", "mv"], ["j", "nv"])
+    return joined.select("i", "shared", "j", (F.col("mv") * F.col("nv")).alias("v"))
 
 
-def multiply(m: DataFrame, n: DataFrame, presum: bool = True) -> DataFrame:
+def multiply(
+    m: DataFrame, n: DataFrame, presum: bool = True, skew_share: float | None = DEFAULT_SHARE
+) -> DataFrame:
     """Sparse product M x N as ``(i, j, v)``; one row per cell at any partition count.
 
     With ``presum`` the repeated coordinates of each operand are added first
     (exact: a sum of products over repeats equals the product of the sums).
+    Hot shared indices are found on the raw operands (``skew_share``; None
+    turns the check off) and split across tasks in the join.
     """
+    hot = hot_shared_indices(m, n, skew_share)
     if presum:
         m, n = sum_cells(m), sum_cells(n)
-    terms = partial_products(m, n)
+    terms = partial_products(m, n, hot)
     return terms.groupBy("i", "j").agg((F.sum("v") + F.lit(0.0)).alias("v"))
 
 
@@ -121,11 +138,12 @@ def top_cells(cells: DataFrame, k: int = 100) -> DataFrame:
 
 def gram(m: DataFrame) -> DataFrame:
     """Mᵀ·M as ``(a, b, v)``: for columns a and b, the sum over shared rows of M(i,a)·M(i,b)."""
+    hot_rows = heavy_keys(m, "i")
     summed = sum_cells(m)
     left = summed.select("i", F.col("j").alias("a"), F.col("v").alias("va"))
     right = summed.select("i", F.col("j").alias("b"), F.col("v").alias("vb"))
     return (
-        left.join(right, "i")
+        salted_join(left, right, "i", hot_rows, hot_rows, ["a"], ["b"])
         .groupBy("a", "b")
         .agg((F.sum(F.col("va") * F.col("vb")) + F.lit(0.0)).alias("v"))
     )

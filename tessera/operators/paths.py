@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.operators.skew import heavy_keys, salted_join
 from tessera.plans.rounds import RoundStore, StopRequested
 
 STATE_SCHEMA = "id long, distance long, changed int"
@@ -49,11 +50,15 @@ def seed_distances(edges: DataFrame, source: int = 0) -> DataFrame:
     return spark.createDataFrame([(source, 0, 0)], STATE_SCHEMA)
 
 
-def relax_offers(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Cheapest offer per head vertex from the frontier's out-edges."""
+def relax_offers(edges: DataFrame, frontier: DataFrame, hot_tails: dict | None = None) -> DataFrame:
+    """Cheapest offer per head vertex from the frontier's out-edges.
+
+    Tails with a large share of the edges (``hot_tails``) are joined as salted
+    sub-keys; the minimum per head is partially aggregated before its shuffle.
+    """
     reached = frontier.select(F.col("id").alias("src"), F.col("distance").alias("d"))
     return (
-        edges.join(reached, "src")
+        salted_join(edges, reached, "src", hot_tails or {}, {}, ["dst", "weight"], ["d"])
         .select("dst", checked_sum(F.col("d"), F.col("weight")).alias("total"))
         .groupBy(F.col("dst").alias("id"))
         .agg(F.min("total").alias("offer"))
@@ -80,15 +85,20 @@ def relax(
     rounds: int | None = 4,
     stop_after: int | None = None,
     cycle_check_after: int = 64,
+    hops_per_save: int = 1,
 ) -> DataFrame:
     """Distances after ``rounds`` synchronous relaxation rounds (None: until settled).
 
     Returns the saved state ``(id, distance, changed)``; every row is reached.
+    With ``rounds=None`` only the fixpoint matters, so ``hops_per_save``
+    relaxation rounds are planned together between two saves, which cuts the
+    per-save cost while keeping each plan small.
     """
     spark = edges.sparkSession
     graph = clean_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     vertex_bound = None
     try:
+        hot_tails = heavy_keys(graph, "src")
         done = store.latest_round()
         if done is None:
             state = store.save(0, seed_distances(graph, source))
@@ -110,10 +120,14 @@ def relax(
                     # vertices repeats a vertex, so it runs around a negative cycle.
                     if done >= vertex_bound:
                         raise ValueError("a negative-weight cycle is reachable from the source")
-            nxt = apply_offers(state.select("id", "distance", "changed"), relax_offers(graph, frontier), done + 1)
-            state = store.save(done + 1, nxt, observe={"improved": F.count_if(F.col("changed") == done + 1)})
+            step = 1 if rounds is not None else max(1, hops_per_save)
+            nxt = state.select("id", "distance", "changed")
+            for hop in range(done, done + step):
+                sending = nxt.where(F.col("changed") == hop)
+                nxt = apply_offers(nxt, relax_offers(graph, sending, hot_tails), hop + 1)
+            state = store.save(done + step, nxt, observe={"improved": F.count_if(F.col("changed") == done + step)})
             settled = store.last_metrics["improved"] == 0
-            done += 1
+            done += step
         return state
     finally:
         graph.unpersist()
@@ -172,12 +186,10 @@ def edge_distances(edges: DataFrame, distances: DataFrame) -> DataFrame:
     """Each edge with the distances of both endpoints (both must be reached)."""
     d_src = distances.select(F.col("id").alias("src"), F.col("distance").alias("src_distance"))
     d_dst = distances.select(F.col("id").alias("dst"), F.col("distance").alias("dst_distance"))
-    return (
-        clean_edges(edges)
-        .join(d_src, "src")
-        .join(d_dst, "dst")
-        .select("src", "weight", "dst", "src_distance", "dst_distance")
-    )
+    graph = clean_edges(edges)
+    with_src = salted_join(graph, d_src, "src", heavy_keys(graph, "src"), {}, ["dst", "weight"], ["src_distance"])
+    both = salted_join(with_src, d_dst, "dst", heavy_keys(graph, "dst"), {}, ["src", "weight"], ["dst_distance"])
+    return both.select("src", "weight", "dst", "src_distance", "dst_distance")
 
 
 def incoming_edges(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ untyped records, as exact text. Names are kept exactly as stored.
 
 The department table is small next to the staff table; Spark's planner
 broadcasts it when its measured size is under the broadcast threshold and
-falls back to a shuffled join otherwise, so no size is assumed here.
+falls back to a shuffled join otherwise, so no size is assumed here. A
+department holding a large share of the staff is joined as salted sub-keys.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.formatting import joined
+from tessera.operators.skew import heavy_keys, salted_join
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -27,7 +29,8 @@ def employee_department_names(employees: DataFrame, departments: DataFrame) -> D
     """``(ename, dname)`` for every employee row and department row sharing a dno."""
     e = employees.select(F.col("name").alias("ename"), "dno")
     d = departments.select(F.col("name").alias("dname"), "dno")
-    return e.join(d, "dno").select("ename", "dname")
+    hot = heavy_keys(e, "dno")
+    return salted_join(e, d, "dno", hot, {}, ["ename"], ["dname"]).select("ename", "dname")
 
 
 def employee_department_untyped(employees: DataFrame, departments: DataFrame) -> DataFrame:

@@ -129,3 +129,21 @@ def test_shape_stats_counts_repeats_and_nulls(spark):
     m = stats["M"]
     assert (m.entries, m.null_values, m.distinct_coordinates, m.repeated_coordinates) == (3, 1, 2, 1)
     assert (m.min_i, m.max_i, m.distinct_i, m.distinct_j) == (0, 2, 2, 2)
+
+
+def test_hot_shared_index_is_salted_without_changing_cells(spark):
+    from tessera.operators.skew import heavy_keys
+
+    rnd = np.random.default_rng(3)
+    # Shared index 0 holds about half of M's entries and a few of N's.
+    m = [(int(i), 0 if k % 2 == 0 else int(rnd.integers(1, 50)), float(rnd.integers(-5, 6)))
+         for k, i in enumerate(rnd.integers(0, 300, 4000))]
+    n = [(int(s), int(j), float(rnd.integers(-5, 6))) for s, j in zip(rnd.integers(0, 50, 1500), rnd.integers(0, 80, 1500))]
+    mdf, ndf = frame(spark, m), frame(spark, n)
+    assert list(heavy_keys(mdf, "j")) == [0]
+    salted = rows(mx.multiply(mdf, ndf))
+    plain = rows(mx.multiply(mdf, ndf, skew_share=None))
+    assert len(salted) == len(plain)
+    assert all(a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-9 for a, b in zip(salted, plain))
+    terms = mx.partial_products(mdf, ndf)
+    assert terms.count() == mx.partial_products(mdf, ndf, hot=({}, {})).count()
