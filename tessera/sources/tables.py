@@ -18,9 +18,11 @@ def _quote(name: str) -> str:
 def recreate_table(spark: SparkSession, name: str, schema: str, location: str, sep: str = ",") -> None:
     """Drop ``name`` if present and create it empty as delimited text at ``location``.
 
-    White space is kept exactly on write and read (the CSV writer trims it by
-    default); a value holding the separator is quoted so that it reads back whole.
+    A temporary view of the same name, which would hide the table, is dropped
+    too. White space is kept exactly on write and read (the CSV writer trims it
+    by default); a value holding the separator is quoted so that it reads back whole.
     """
+    spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(
         f"CREATE TABLE {_quote(name)} ({schema}) USING csv "

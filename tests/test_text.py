@@ -109,3 +109,10 @@ def test_tables_load_twice_leaves_one_copy(spark, scratch):
     assert rows(table) == [(" Padded Name ", 1), ("With, Comma", 2)]
     recreate_table(spark, "t_people", "name STRING, dno INT", f"{scratch}/t2")
     assert spark.table("t_people").count() == 0
+
+
+def test_recreate_table_replaces_a_shadowing_view(spark, scratch):
+    recreate_table(spark, "t_shadow", "i BIGINT", f"{scratch}/a")
+    spark.range(3).withColumnRenamed("id", "i").createOrReplaceTempView("t_shadow")
+    recreate_table(spark, "t_shadow", "i BIGINT", f"{scratch}/b")
+    assert spark.table("t_shadow").count() == 0
