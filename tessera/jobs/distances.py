@@ -154,5 +154,16 @@ def distance_frontier_by_round(spark: SparkSession, folder: str) -> DataFrame:
     return paths.frontier_report(store, 4)
 
 
+def shortest_path_predecessors(spark: SparkSession, folder: str) -> DataFrame:
+    """Converged distances from vertex 0 with each vertex's predecessor on a least-cost walk.
+
+    ``(id, distance, predecessor)``; the predecessor is null for vertex 0.
+    Following predecessors from any vertex rebuilds a least-cost walk from 0.
+    """
+    store = RoundStore(spark, new_workspace(spark, "predecessors"))
+    state = paths.relax(edges(spark, folder), store, 0, None, predecessors=True)
+    return state.select("id", "distance", F.col("pred").alias("predecessor"))
+
+
 def top_in_degree_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return paths.top_in_degree(edges(spark, folder), 20)

@@ -185,6 +185,11 @@ def undirected_components(spark: SparkSession, folder: str) -> DataFrame:
     return connectivity.connected_components(pairs, vertices, store)
 
 
+def undirected_component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices per connected component of the adjacency graph taken as undirected."""
+    return cc.component_sizes(undirected_components(spark, folder))
+
+
 def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return cc.vertex_degrees(adjacency(spark, folder))
 

@@ -44,38 +44,52 @@ def checked_sum(a: Column, b: Column) -> Column:
     ).cast("long")).otherwise(total)
 
 
-def seed_distances(edges: DataFrame, source: int = 0) -> DataFrame:
+def seed_distances(edges: DataFrame, source: int = 0, predecessors: bool = False) -> DataFrame:
     """The seed state: only the source, at distance 0 (other vertices are unreached)."""
     spark = edges.sparkSession
+    if predecessors:
+        return spark.createDataFrame([(source, 0, 0, None)], STATE_SCHEMA + ", pred long")
     return spark.createDataFrame([(source, 0, 0)], STATE_SCHEMA)
 
 
-def relax_offers(edges: DataFrame, frontier: DataFrame, hot_tails: dict | None = None) -> DataFrame:
+def relax_offers(
+    edges: DataFrame, frontier: DataFrame, hot_tails: dict | None = None, with_tail: bool = False
+) -> DataFrame:
     """Cheapest offer per head vertex from the frontier's out-edges.
 
     Tails with a large share of the edges (``hot_tails``) are joined as salted
     sub-keys; the minimum per head is partially aggregated before its shuffle.
+    With ``with_tail`` the offer also names its edge's tail (``via``; the
+    smaller tail among equal offers).
     """
     reached = frontier.select(F.col("id").alias("src"), F.col("distance").alias("d"))
-    return (
-        salted_join(edges, reached, "src", hot_tails or {}, {}, ["dst", "weight"], ["d"])
-        .select("dst", checked_sum(F.col("d"), F.col("weight")).alias("total"))
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.min("total").alias("offer"))
+    priced = salted_join(edges, reached, "src", hot_tails or {}, {}, ["dst", "weight"], ["d"]).select(
+        "dst", "src", checked_sum(F.col("d"), F.col("weight")).alias("total")
     )
+    if with_tail:
+        best = priced.groupBy(F.col("dst").alias("id")).agg(F.min(F.struct("total", "src")).alias("o"))
+        return best.select("id", F.col("o.total").alias("offer"), F.col("o.src").alias("via"))
+    return priced.groupBy(F.col("dst").alias("id")).agg(F.min("total").alias("offer"))
 
 
 def apply_offers(state: DataFrame, offers: DataFrame, round_no: int) -> DataFrame:
-    """Keep the smaller of current distance and offer; mark decreases with the round."""
+    """Keep the smaller of current distance and offer; mark decreases with the round.
+
+    When the state carries ``pred`` and the offers carry ``via``, a decrease
+    also records the offering edge's tail as the vertex's predecessor.
+    """
     merged = state.join(offers, "id", "full_outer")
     improved = F.col("offer").isNotNull() & (
         F.col("distance").isNull() | (F.col("offer") < F.col("distance"))
     )
-    return merged.select(
+    columns = [
         "id",
         F.when(improved, F.col("offer")).otherwise(F.col("distance")).alias("distance"),
         F.when(improved, F.lit(round_no)).otherwise(F.col("changed")).alias("changed"),
-    )
+    ]
+    if "pred" in state.columns and "via" in offers.columns:
+        columns.append(F.when(improved, F.col("via")).otherwise(F.col("pred")).alias("pred"))
+    return merged.select(*columns)
 
 
 def relax(
@@ -86,10 +100,15 @@ def relax(
     stop_after: int | None = None,
     cycle_check_after: int = 64,
     hops_per_save: int = 1,
+    predecessors: bool = False,
 ) -> DataFrame:
     """Distances after ``rounds`` synchronous relaxation rounds (None: until settled).
 
     Returns the saved state ``(id, distance, changed)``; every row is reached.
+    With ``predecessors`` the state also holds ``pred``, the tail of the edge
+    that gave each vertex its last decrease (null for the source). Every
+    predecessor decreased strictly before its head did, so following ``pred``
+    from any vertex ends at the source: the links form a shortest-path tree.
     With ``rounds=None`` only the fixpoint matters, so ``hops_per_save``
     relaxation rounds are planned together between two saves, which cuts the
     per-save cost while keeping each plan small.
@@ -101,7 +120,7 @@ def relax(
         hot_tails = heavy_keys(graph, "src")
         done = store.latest_round()
         if done is None:
-            state = store.save(0, seed_distances(graph, source))
+            state = store.save(0, seed_distances(graph, source, predecessors))
             done = 0
         else:
             state = store.load(done)
@@ -121,10 +140,10 @@ def relax(
                     if done >= vertex_bound:
                         raise ValueError("a negative-weight cycle is reachable from the source")
             step = 1 if rounds is not None else max(1, hops_per_save)
-            nxt = state.select("id", "distance", "changed")
+            nxt = state.select("id", "distance", "changed", *(["pred"] if predecessors else []))
             for hop in range(done, done + step):
                 sending = nxt.where(F.col("changed") == hop)
-                nxt = apply_offers(nxt, relax_offers(graph, sending, hot_tails), hop + 1)
+                nxt = apply_offers(nxt, relax_offers(graph, sending, hot_tails, predecessors), hop + 1)
             state = store.save(done + step, nxt, observe={"improved": F.count_if(F.col("changed") == done + step)})
             settled = store.last_metrics["improved"] == 0
             done += step

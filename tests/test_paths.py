@@ -106,3 +106,25 @@ def test_incoming_edges_sorted_with_repeats(spark):
     e = edges(spark, [(3, 1, 9), (1, 5, 9), (1, 5, 9), (1, 2, 9), (2, None, 9)])
     (dst, incoming, n), = [tuple(r) for r in paths.incoming_edges(e).collect()]
     assert dst == 9 and n == 4 and [tuple(x) for x in incoming] == [(1, 2), (1, 5), (1, 5), (3, 1)]
+
+
+def test_predecessors_form_a_shortest_path_tree(spark, scratch):
+    rnd = random.Random(13)
+    triples = [(rnd.randrange(25), rnd.randrange(0, 6), rnd.randrange(25)) for _ in range(90)]
+    triples += [(0, 0, 1), (1, 0, 0)]
+    state = paths.relax(edges(spark, triples), RoundStore(spark, scratch), 0, None, predecessors=True)
+    got = {r.id: (r.distance, r.pred) for r in state.collect()}
+    assert sorted((v, d) for v, (d, _) in got.items()) == brute(triples, 200)
+    weight = {}
+    for s, w, d in triples:
+        weight[(s, d)] = min(w, weight.get((s, d), w))
+    for v, (d, p) in got.items():
+        if v == 0:
+            assert p is None
+            continue
+        assert got[p][0] + weight[(p, v)] == d
+        seen, x = set(), v
+        while x != 0:
+            assert x not in seen
+            seen.add(x)
+            x = got[x][1]
