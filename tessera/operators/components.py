@@ -178,6 +178,7 @@ def propagate(
             raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
         return state
     finally:
+        store.flush()
         link_table.unpersist()
 
 

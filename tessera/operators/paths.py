@@ -149,6 +149,7 @@ def relax(
             done += step
         return state
     finally:
+        store.flush()
         graph.unpersist()
 
 
@@ -184,6 +185,7 @@ def reach_sets(edges: DataFrame, store: RoundStore, steps: int = 4) -> DataFrame
         )
         current = store.save(done + 1, nxt)
         done += 1
+    store.flush()
     return current
 
 
@@ -248,6 +250,7 @@ def hop_counts(edges: DataFrame, store: RoundStore, source: int = 0) -> DataFram
             state = store.save(done + 1, state.unionByName(reached.withColumn("hops", F.lit(done + 1))))
             done += 1
     finally:
+        store.flush()
         graph.unpersist()
 
 

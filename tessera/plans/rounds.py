@@ -5,8 +5,10 @@ then read back. Reading it back cuts the lineage, so the plan does not grow
 with the number of rounds, and a stopped run can resume from the newest round
 that finished. Progress is an append-only Parquet log of (round, path); a round
 counts as done only once its log record exists, so a round whose write was cut
-off is simply written again by the next attempt, to a folder of its own.
-Nothing is ever deleted or overwritten.
+off is simply written again by the next attempt, to a folder of its own. The
+record is written on a background thread while the next round runs, and is
+awaited before the next save and before progress is read. Nothing is ever
+deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+from pyspark import InheritableThread
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +39,29 @@ class RoundStore:
         self.last_metrics: dict = {}
         # A store in a workspace made by this process has no saved rounds until it saves one.
         self._empty = is_fresh(self.root)
+        self._pending: InheritableThread | None = None
+        self._pending_error: BaseException | None = None
+
+    def _record(self, round_no: int, path: str) -> None:
+        try:
+            record = self.spark.range(0, 1, 1, 1).select(
+                F.lit(round_no).cast("int").alias("round"), F.lit(path).alias("path")
+            )
+            record.write.mode("append").parquet(self.log_path)
+        except BaseException as exc:
+            self._pending_error = exc
+
+    def flush(self) -> None:
+        """Wait until the progress record of the last saved round is written."""
+        if self._pending is not None:
+            self._pending.join()
+            self._pending = None
+        if self._pending_error is not None:
+            error, self._pending_error = self._pending_error, None
+            raise error
 
     def _log(self) -> DataFrame | None:
+        self.flush()
         if self._empty:
             return None
         try:
@@ -76,10 +101,11 @@ class RoundStore:
             state = state.observe(observation, *[c.alias(n) for n, c in observe.items()])
         state.write.parquet(path)
         self.last_metrics = observation.get if observation is not None else {}
-        record = self.spark.range(0, 1, 1, 1).select(
-            F.lit(round_no).cast("int").alias("round"), F.lit(path).alias("path")
-        )
-        record.write.mode("append").parquet(self.log_path)
+        # The round's record is written while the caller plans and runs the next
+        # round; it is awaited before the next save and before progress is read.
+        self.flush()
+        self._pending = InheritableThread(target=self._record, args=(round_no, path))
+        self._pending.start()
         self._empty = False
         return self.spark.read.schema(state.schema).parquet(path)
 

@@ -110,6 +110,7 @@ class CurrentWeights:
         current = self.current_full()
         merged = fresh if current is None else latest_per_pair(current.unionByName(fresh))
         self.store.save(batch_id, merged)
+        self.store.flush()
 
     def current_full(self) -> DataFrame | None:
         done = self.store.latest_round()

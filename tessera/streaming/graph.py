@@ -67,6 +67,7 @@ class StreamingDistances:
             state = apply_offers(state, relax_offers(graph, frontier), rounds + 1).checkpoint()
             rounds += 1
         self.store.save(batch_id, state.select("id", "distance", F.lit(0).alias("changed")))
+        self.store.flush()
 
     def result(self) -> DataFrame:
         return self.distances().select("id", "distance")
@@ -114,6 +115,7 @@ class StreamingComponents:
         relabelled = connectivity.connected_components(pairs, vertices, solver)
         kept = labels.join(relabelled.select("id"), "id", "left_anti")
         self.store.save(batch_id, kept.unionByName(relabelled))
+        self.store.flush()
 
     def result(self) -> DataFrame:
         return self.labels()

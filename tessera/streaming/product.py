@@ -53,7 +53,9 @@ class IncrementalProduct:
         merged = change if current is None else current.unionByName(change).groupBy("i", "j").agg(F.sum("v").alias("v"))
         if self.entries.latest_round() != batch_id:
             self.entries.save(batch_id, delta)
+            self.entries.flush()
         self.product.save(batch_id, merged.select("i", "j", (F.col("v") + F.lit(0.0)).alias("v")))
+        self.product.flush()
 
     def cells(self) -> DataFrame | None:
         done = self.product.latest_round()
