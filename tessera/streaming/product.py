@@ -44,10 +44,13 @@ class IncrementalProduct:
         delta = batch.where(F.col("v").isNotNull()).select("matrix", "i", "j", "v")
         old = self._committed_entries(batch_id)
         dm, dn = mx.operands(delta)
-        terms = [mx.partial_products(dm, dn)]
+        # A batch is small next to the stored operands and is broadcast by the
+        # planner when it fits, so hot indices are not searched for per batch.
+        plain = ({}, {})
+        terms = [mx.partial_products(dm, dn, plain)]
         if old is not None:
             m, n = mx.operands(old)
-            terms += [mx.partial_products(dm, n), mx.partial_products(m, dn)]
+            terms += [mx.partial_products(dm, n, plain), mx.partial_products(m, dn, plain)]
         change = reduce(DataFrame.unionByName, terms).groupBy("i", "j").agg(F.sum("v").alias("v"))
         current = self.cells()
         merged = change if current is None else current.unionByName(change).groupBy("i", "j").agg(F.sum("v").alias("v"))
