@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.operators.skew import heavy_keys, salted_join
+from tessera.operators.skew import heavy_keys, heavy_keys_of, salted_join
 from tessera.plans.rounds import RoundStore, StopRequested
 
 STATE_SCHEMA = "id long, distance long, changed int"
@@ -208,8 +208,9 @@ def edge_distances(edges: DataFrame, distances: DataFrame) -> DataFrame:
     d_src = distances.select(F.col("id").alias("src"), F.col("distance").alias("src_distance"))
     d_dst = distances.select(F.col("id").alias("dst"), F.col("distance").alias("dst_distance"))
     graph = clean_edges(edges)
-    with_src = salted_join(graph, d_src, "src", heavy_keys(graph, "src"), {}, ["dst", "weight"], ["src_distance"])
-    both = salted_join(with_src, d_dst, "dst", heavy_keys(graph, "dst"), {}, ["src", "weight"], ["dst_distance"])
+    hot = heavy_keys_of(graph, ["src", "dst"])
+    with_src = salted_join(graph, d_src, "src", hot["src"], {}, ["dst", "weight"], ["src_distance"])
+    both = salted_join(with_src, d_dst, "dst", hot["dst"], {}, ["src", "weight"], ["dst_distance"])
     return both.select("src", "weight", "dst", "src_distance", "dst_distance")
 
 

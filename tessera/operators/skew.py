@@ -29,32 +29,42 @@ DEFAULT_SHARE = 0.01
 DEFAULT_SALTS = 32
 
 
-def heavy_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE, max_salts: int = DEFAULT_SALTS) -> dict:
-    """Hot values of ``key`` mapped to how many sub-keys each should be split into.
-
-    A value holding ``c`` rows out of ``total`` gets ``floor(c / (share * total))``
-    sub-keys (at most ``max_salts``); values worth fewer than two are left
-    alone. At most 1/(2 * share) values can qualify.
+def heavy_keys_of(
+    df: DataFrame, keys: Sequence[str], share: float = DEFAULT_SHARE, max_salts: int = DEFAULT_SALTS
+) -> dict[str, dict]:
+    """Hot values of each column in ``keys``, mapped to their number of sub-keys.
+
+    Two passes for all columns together: one frequent-items aggregate proposes
+    candidates (at most 1/(2*share) per column), and one global aggregate
+    counts each candidate exactly (no shuffle). A value holding ``c`` of the
+    ``total`` rows gets ``floor(c / (share * total))`` sub-keys, at most
+    ``max_salts``; values worth fewer than two are left alone.
     """
     # Only values worth two units qualify, so ask for items above twice the share.
-    candidates = df.stat.freqItems([key], min(1.0, 2 * share)).first()[0] or []
-    candidates = [c for c in candidates if c is not None]
-    if not candidates:
-        return {}
-    counted = (
-        df.select(F.when(F.col(key).isin(candidates), F.col(key)).alias("k"))
-        .groupBy("k")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    unit = share * sum(r["n"] for r in counted)
-    hot = {}
-    for r in counted:
-        if r["k"] is not None and unit > 0:
-            pieces = min(max_salts, math.floor(r["n"] / unit))
-            if pieces >= 2:
-                hot[r["k"]] = pieces
-    return dict(sorted(hot.items()))
+    found = df.stat.freqItems(list(keys), min(1.0, 2 * share)).first()
+    candidates = {k: [c for c in (found[f"{k}_freqItems"] or []) if c is not None] for k in keys}
+    if not any(candidates.values()):
+        return {k: {} for k in keys}
+    counters = [F.count(F.lit(1)).alias("total")]
+    for k in keys:
+        for n, c in enumerate(candidates[k]):
+            counters.append(F.count_if(F.col(k) == F.lit(c)).alias(f"{k}__{n}"))
+    counts = df.agg(*counters).first()
+    unit = share * counts["total"]
+    hot: dict[str, dict] = {}
+    for k in keys:
+        pieces = {}
+        for n, c in enumerate(candidates[k]):
+            p = min(max_salts, math.floor(counts[f"{k}__{n}"] / unit)) if unit > 0 else 0
+            if p >= 2:
+                pieces[c] = p
+        hot[k] = dict(sorted(pieces.items()))
+    return hot
+
+
+def heavy_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE, max_salts: int = DEFAULT_SALTS) -> dict:
+    """Hot values of ``key`` mapped to their number of sub-keys (see :func:`heavy_keys_of`)."""
+    return heavy_keys_of(df, [key], share, max_salts)[key]
 
 
 def _lookup(pieces: dict, key: str) -> Column:
