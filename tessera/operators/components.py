@@ -146,7 +146,6 @@ def propagate(
     labels matter, so ``hops_per_save`` rounds are planned together between
     two saves.
     """
-    spark = adjacency.sparkSession
     link_table = links(adjacency).persist(StorageLevel.MEMORY_AND_DISK)
     widen = extra_state or (lambda s: s)
     try:

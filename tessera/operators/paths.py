@@ -113,7 +113,6 @@ def relax(
     relaxation rounds are planned together between two saves, which cuts the
     per-save cost while keeping each plan small.
     """
-    spark = edges.sparkSession
     graph = clean_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     vertex_bound = None
     try:
