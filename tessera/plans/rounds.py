@@ -88,18 +88,27 @@ class RoundStore:
             reader = reader.schema(schema)
         return reader.parquet(paths[round_no])
 
-    def save(self, round_no: int, state: DataFrame, observe: dict[str, Column] | None = None) -> DataFrame:
+    def save(
+        self, round_no: int, state: DataFrame, observe: dict[str, Column] | None = None, bucket_by: str | None = None
+    ) -> DataFrame:
         """Write the state of ``round_no``, record it, and return it read back.
 
         ``observe`` names aggregate expressions computed while the state is
         written (no extra pass); their values are left in ``last_metrics``.
+        With ``bucket_by`` the state is written as a bucketed table (as many
+        buckets as the session's shuffle partitions), so the next round's join
+        on that column reads it already partitioned instead of shuffling it.
         """
         path = f"{self.root}/round-{round_no:05d}-{self.attempt}"
         observation = None
         if observe:
             observation = Observation(f"round-{round_no}-{self.attempt}")
             state = state.observe(observation, *[c.alias(n) for n, c in observe.items()])
-        state.write.parquet(path)
+        if bucket_by:
+            back = write_bucketed(state, path, bucket_by)
+        else:
+            state.write.parquet(path)
+            back = self.spark.read.schema(state.schema).parquet(path)
         self.last_metrics = observation.get if observation is not None else {}
         # The round's record is written while the caller plans and runs the next
         # round; it is awaited before the next save and before progress is read.
@@ -107,12 +116,26 @@ class RoundStore:
         self._pending = InheritableThread(target=self._record, args=(round_no, path))
         self._pending.start()
         self._empty = False
-        return self.spark.read.schema(state.schema).parquet(path)
+        return back
 
     def history(self, schema: StructType | None = None) -> Iterator[tuple[int, DataFrame]]:
         for round_no, _ in self.completed():
             yield round_no, self.load(round_no, schema)
 
 
+def write_bucketed(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``df`` at ``path`` as a table bucketed by ``column`` and return it read back.
+
+    The bucket count is the session's shuffle partition count, so a later join
+    or aggregate on ``column`` keeps the table's partitioning. The catalog
+    entry is an external table over ``path``, named uniquely for this write.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"tessera_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, column).format("parquet").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 class StopRequested(RuntimeError):
     """Raised by a job when asked to stop after a given round (used to exercise resume)."""
