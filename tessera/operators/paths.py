@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.skew import heavy_keys, heavy_keys_of, salted_join
-from tessera.plans.rounds import RoundStore, StopRequested
+from tessera.plans.rounds import RoundStore, StopRequested, write_bucketed
 
 STATE_SCHEMA = "id long, distance long, changed int"
+# Reached-vertex count from which round states are bucketed by id.
+BUCKET_ROWS = 2_000_000
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -101,6 +103,7 @@ def relax(
     cycle_check_after: int = 64,
     hops_per_save: int = 1,
     predecessors: bool = False,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Distances after ``rounds`` synchronous relaxation rounds (None: until settled).
 
@@ -112,6 +115,11 @@ def relax(
     With ``rounds=None`` only the fixpoint matters, so ``hops_per_save``
     relaxation rounds are planned together between two saves, which cuts the
     per-save cost while keeping each plan small.
+
+    The state's size is observed as it is saved; once it reaches
+    ``bucket_rows`` vertices, later rounds save it bucketed by id and the edge
+    table is written once bucketed by tail, so the frontier-to-edges join and
+    the merge of offers no longer shuffle the edges or the state.
     """
     graph = clean_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     vertex_bound = None
@@ -124,6 +132,8 @@ def relax(
         else:
             state = store.load(done)
         settled = None
+        bucket = None
+        joinable = graph
         while rounds is None or done < rounds:
             if stop_after is not None and done >= stop_after:
                 raise StopRequested(f"stopped after round {done}")
@@ -142,10 +152,14 @@ def relax(
             nxt = state.select("id", "distance", "changed", *(["pred"] if predecessors else []))
             for hop in range(done, done + step):
                 sending = nxt.where(F.col("changed") == hop)
-                nxt = apply_offers(nxt, relax_offers(graph, sending, hot_tails, predecessors), hop + 1)
-            state = store.save(done + step, nxt, observe={"improved": F.count_if(F.col("changed") == done + step)})
+                nxt = apply_offers(nxt, relax_offers(joinable, sending, hot_tails, predecessors), hop + 1)
+            metrics = {"improved": F.count_if(F.col("changed") == done + step), "rows": F.count(F.lit(1))}
+            state = store.save(done + step, nxt, observe=metrics, bucket_by=bucket)
             settled = store.last_metrics["improved"] == 0
             done += step
+            if bucket is None and store.last_metrics["rows"] >= bucket_rows:
+                bucket = "id"
+                joinable = write_bucketed(graph, f"{store.root}/edges-{store.attempt}", "src")
         return state
     finally:
         store.flush()

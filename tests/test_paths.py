@@ -128,3 +128,10 @@ def test_predecessors_form_a_shortest_path_tree(spark, scratch):
             assert x not in seen
             seen.add(x)
             x = got[x][1]
+
+
+def test_bucketed_rounds_give_same_distances(spark, scratch):
+    rnd = random.Random(17)
+    triples = [(rnd.randrange(30), rnd.randrange(0, 7), rnd.randrange(30)) for _ in range(120)]
+    state = paths.relax(edges(spark, triples), RoundStore(spark, scratch), 0, None, bucket_rows=2)
+    assert rows(paths.distances_of(state)) == brute(triples, 100)
