@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark import InheritableThread
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
