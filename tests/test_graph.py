@@ -152,3 +152,14 @@ def test_bucketed_rounds_give_same_labels_without_state_shuffle(spark, scratch):
     with contextlib.redirect_stdout(buffer):
         state.join(state.groupBy("id").agg(F.min("component").alias("m")), "id").explain()
     assert "Bucketed: true" in buffer.getvalue()
+
+
+def test_snapshot_job_resumes_from_saved_state(spark, scratch):
+    lines = [(k, [k + 1, k + 3]) for k in range(20)] + [(30, [2]), (31, [])]
+    adj = adjacency(spark, lines)
+    with pytest.raises(StopRequested):
+        graph_jobs.run_snapshots(spark, adj, f"{scratch}/a", stop_after=2)
+    resumed = rows(graph_jobs.run_snapshots(spark, adj, f"{scratch}/a"))
+    fresh = rows(graph_jobs.run_snapshots(spark, adj, f"{scratch}/b"))
+    assert resumed == fresh
+    assert RoundStore(spark, f"{scratch}/a").latest_round() == 5

@@ -67,3 +67,17 @@ def test_factorization_beats_mean_on_held_out_entries(spark):
     baseline = float(np.sqrt(np.mean([(v - mean) ** 2 for _, _, v in cells[cut:]])))
     assert err < 0.5 * baseline
     assert model.factors().where("side = 'row'").count() == 60
+
+
+def test_product_value_quantiles_rank_error(spark):
+    rnd = random.Random(6)
+    m = spark.createDataFrame([(rnd.randrange(40), rnd.randrange(30), float(rnd.randint(-9, 9))) for _ in range(600)],
+                              "i long, j long, v double")
+    n = spark.createDataFrame([(rnd.randrange(30), rnd.randrange(40), float(rnd.randint(-9, 9))) for _ in range(600)],
+                              "i long, j long, v double")
+    values = sorted(r[0] for r in mx.multiply(m, n).select("v").collect())
+    count = len(values)
+    for row in sketches.value_quantiles(mx.multiply(m, n)).collect():
+        lo = sum(1 for x in values if x < row.value)
+        hi = sum(1 for x in values if x <= row.value)
+        assert lo - 0.01 * count <= row.q * count <= hi + 0.01 * count
