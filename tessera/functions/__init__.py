@@ -1,0 +1 @@
+"""Column expressions shared by readers, writers and operators (field checks, text rendering)."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving edge observations and matrix entries."""
