@@ -69,6 +69,15 @@ SELECT cur.r AS round, count(*) AS reached,
 FROM d cur LEFT JOIN d prev ON prev.id = cur.id AND prev.r = cur.r - 1
 GROUP BY cur.r"""
 
+HOP_DISTANCES_SQL = """WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM weighted_edges WHERE src IS NOT NULL AND dst IS NOT NULL),
+bfs(id, hops) USING KEY (id) AS (
+  SELECT CAST(0 AS BIGINT), 0
+  UNION
+  SELECT e.dst, min(b.hops) + 1 FROM bfs b JOIN e ON e.src = b.id
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.id = e.dst)
+  GROUP BY e.dst)
+SELECT id, CAST(hops AS INTEGER) AS hops FROM bfs"""
+
 TOP_IN_DEGREE_SQL = """WITH c AS (SELECT dst AS id, count(*) AS in_edges FROM weighted_edges WHERE dst IS NOT NULL GROUP BY dst)
 SELECT CAST(row_number() OVER (ORDER BY in_edges DESC, id) AS INTEGER) AS rank, id, in_edges
 FROM c ORDER BY in_edges DESC, id LIMIT 20"""

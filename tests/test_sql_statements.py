@@ -50,6 +50,7 @@ CASES = [
     (dj.distance_frontier_by_round, dj.FRONTIER_SQL),
     (dj.format_distance_tuples, dj.FORMAT_TUPLES_SQL),
     (dj.top_in_degree_vertices, dj.TOP_IN_DEGREE_SQL),
+    (dj.hop_distances, dj.HOP_DISTANCES_SQL),
     (sj.employee_department_names, sj.JOIN_NAMES_SQL),
     (sj.employee_department_lines, sj.JOIN_LINES_SQL),
     (sj.employees_per_department, sj.PER_DEPARTMENT_SQL),
