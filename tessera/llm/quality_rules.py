@@ -18,6 +18,9 @@ get equal results. Result columns replace input columns of the same name.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,57 +34,54 @@ TRUSTED_SAMPLE = 5_000
 LEAST_SCORE = -1.0
 
 
-def with_word_hashes(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``_words`` (the text's words) and ``_hashes`` (a hash for each)."""
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE + "+"), "")
-    return documents.withColumn("_words", words).withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row even where ``use`` needs it for each element of an array."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _runs(width: int) -> Column:
-    """A hash for each run of ``width`` words."""
-    places = F.when(F.size("_hashes") >= width, F.sequence(F.lit(0), F.size("_hashes") - width)).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.transform(places, lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(width)]))
+def words_of(text: Column) -> Column:
+    spaced = F.coalesce(text, F.lit(""))
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def with_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the counts that the base rules use; needs the columns of :func:`with_word_hashes`.
+def repeated_words(words: Column) -> Column:
+    """Number of words within a three-word run that occurs again in the text, its first occurrence included.
 
-    ``n_repeat_words`` counts words within a three-word run that occurs again in
-    the text, its first occurrence included. Sorting the runs brings equal ones
-    together, so its cost stays near-linear for long texts.
+    Sorting the runs brings equal ones together, so long texts cost little more per word.
     """
+    def again(runs: Column) -> Column:
+        equal = lambda run, k: F.coalesce(run["hash"] == F.get(runs, k)["hash"], F.lit(False))
+        found = F.filter(runs, lambda run, k: equal(run, k - 1) | equal(run, k + 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(found, lambda run: F.sequence(run["at"], run["at"] + 2)))))
+
+    ordered = lambda runs: F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    count = lambda runs: F.when(F.size(F.array_distinct(runs)) < F.size(runs), _bound(ordered(runs), again))
+    # The last two runs are shorter and equal no other.
+    runs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.coalesce(_bound(runs, count), F.lit(0))
+
+
+def with_counts(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``_words`` and the counts that the base rules use."""
     content = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    equal = lambda run, k: F.coalesce(run["hash"] == F.get("_sorted", k)["hash"], F.lit(False))
-    again = F.filter("_sorted", lambda run, k: equal(run, k - 1) | equal(run, k + 1))
-    counted = (
-        documents.withColumns({"_lines": lines, "_runs": _runs(3)})
-        .withColumn(
-            "_sorted",
-            F.when(
-                F.size(F.array_distinct("_runs")) < F.size("_runs"),
-                F.sort_array(F.transform("_runs", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))),
-            ),
-        )
-        .withColumn("_again", F.transform(again, lambda run: run["at"]))
-    )
-    covered = F.concat("_again", F.transform("_again", lambda i: i + 1), F.transform("_again", lambda i: i + 2))
-    return counted.withColumns(
+    return documents.withColumn("_words", words_of(F.col(text))).withColumns(
         {
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
             "n_symbols": F.regexp_count(content, F.lit("[#*$%&|<>]")).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long"),
+            "n_dup_lines": _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+            "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
         }
-    ).drop("_lines", "_runs", "_sorted", "_again")
+    )
 
 
-def _buckets() -> Column:
-    endings = F.transform("_words", lambda w: F.xxhash64(F.substring(w, -3, 3), F.lit("ending")))
-    return F.transform(F.concat("_hashes", endings), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+def _buckets(word: Column) -> list[Column]:
+    """The buckets of a word's n-grams: of the word, and of its last three characters."""
+    hashes = F.xxhash64(word), F.xxhash64(F.substring(word, -3, 3), F.lit("ending"))
+    return [F.pmod(h, F.lit(BUCKETS)).cast("int") for h in hashes]
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> list[float]:
@@ -96,7 +96,8 @@ def log_ratios(documents: DataFrame, trusted: DataFrame, key: str = "doc_id", te
     )
     marked = documents.select(F.col(key).alias("_id"), F.col(text).alias("text")).join(F.broadcast(sample), "_id", "left")
     counts = (
-        with_word_hashes(marked).select("_good", F.explode(_buckets()).alias("bucket"))
+        marked.select("_good", F.explode(words_of(F.col("text"))).alias("word"))
+        .select("_good", F.explode(F.array(*_buckets(F.col("word")))).alias("bucket"))
         .groupBy("bucket").agg(F.count("bucket").alias("corpus"), F.count("_good").alias("good"))
     )
     corpus, good = [1] * BUCKETS, [1] * BUCKETS
@@ -118,11 +119,11 @@ def judge_quality(
     """
     ratios = ",".join(map(str, log_ratios(documents, trusted, key, text)))
     weights = F.split(F.lit(ratios), ",").cast("array<double>")  # Spark folds this into one constant
-    total = F.aggregate(_buckets(), F.lit(0.0), lambda sum, b: sum + F.get(weights, b))
+    total = F.aggregate("_words", F.lit(0.0), lambda sum, w: sum + reduce(add, (F.get(weights, b) for b in _buckets(w))))
     return (
-        with_counts(with_word_hashes(documents, text), text)
-        .withColumn("score", total / F.greatest(2 * F.size("_hashes"), F.lit(1)))
+        with_counts(documents, text)
+        .withColumn("score", total / F.greatest(2 * F.size("_words"), F.lit(1)))
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
-        .drop("_words", "_hashes")
+        .drop("_words")
     )
