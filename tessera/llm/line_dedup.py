@@ -24,14 +24,15 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.near_duplicates import banding
 from tessera.llm.similar import similar_groups
 from tessera.session import new_workspace
 
 LEAST_CHARS = 40
 SIMILARITY = 0.8
+#: A pair at 0.8 shares no bucket with a chance of 0.0008. Unrelated lines have hardly a run in common, so few rows do.
+BANDS, ROWS = 10, 3
 
-_PRIME = (1 << 31) - 1
+_MASK = (1 << 31) - 1
 _LAST = (1 << 63) - 1
 
 
@@ -44,18 +45,17 @@ def character_runs(line: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(line, F.lit(r"(?=(.{1,12}))\S{1,6}\s*"), 1))
 
 
-def _signed(lines: DataFrame, similarity: float) -> DataFrame:
+def _signed(lines: DataFrame) -> DataFrame:
     """``id``, ``size`` and ``buckets`` of each line; ``lines`` must be partitioned by ``id``."""
-    bands, rows = banding(similarity, 1e-3)
     rng = random.Random(11)
     least = []
-    for _ in range(bands * rows):
-        # a universal hash function: (a x + b) mod p
-        a, b = rng.randrange(1, _PRIME), rng.randrange(_PRIME)
-        least.append(F.min((F.col("x") * a + b) % _PRIME).alias(f"m{len(least)}"))
+    for _ in range(BANDS * ROWS):
+        # a universal hash function: a x + b modulo a power of two, with odd a
+        a, b = rng.randrange(1, _MASK, 2), rng.randrange(_MASK)
+        least.append(F.min((F.col("x") * a + b).bitwiseAND(_MASK)).alias(f"m{len(least)}"))
     runs = lines.select("id", F.explode(character_runs(F.col("line"))).alias("run"))
-    hashed = runs.select("id", F.xxhash64("run").bitwiseAND(_PRIME).alias("x"))
-    keys = [F.xxhash64(F.lit(k), *[f"m{k * rows + r}" for r in range(rows)]) for k in range(bands)]
+    hashed = runs.select("id", F.xxhash64("run").bitwiseAND(_MASK).alias("x"))
+    keys = [F.xxhash64(F.lit(k), *[f"m{k * ROWS + r}" for r in range(ROWS)]) for k in range(BANDS)]
     return hashed.groupBy("id").agg(F.count("x").alias("size"), *least).select("id", "size", F.array(*keys).alias("buckets"))
 
 
@@ -91,8 +91,9 @@ def drop_repeated_lines(
         .withColumn("line", comparable(F.col("line"))).withColumn("id", F.xxhash64("line"))
     )
     classes = saved(lines.groupBy("id").agg(F.first("line").alias("line")), "classes")
-    items = saved(_signed(classes, similarity), "items")
-    groups = similar_groups(items, _confirmed(classes, similarity), similarity)
+    items = saved(_signed(classes), "items")
+    sets = classes.select("id", F.transform(character_runs(F.col("line")), lambda run: F.xxhash64(run)).alias("elements"))
+    groups = similar_groups(items, _confirmed(classes, similarity), lambda ids: sets.join(ids, "id"), similarity)
 
     places = saved(lines.select("id", "doc", "print", "at"), "places")
     first = F.min(F.struct("doc", "print", "at")).alias("first")

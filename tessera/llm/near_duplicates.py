@@ -87,6 +87,18 @@ def _similar_texts(width: int, percent: int):
     return run
 
 
+def _elements(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text", 1 << 20):
+            hashes, at = hash_words(*utf8(batch["text"]), NOT_SPACE)
+            sets = [np.unique(shingles(hashes[i:j], width)).view(np.int64) for i, j in zip(at, at[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["component"], pa.array(sets, pa.list_(pa.int64()))], ["id", "component", "elements"]
+            )
+
+    return run
+
+
 def _confirmed(texts: DataFrame, width: int, percent: int):
     """A function that keeps those pairs whose full shingle sets are similar enough."""
 
@@ -128,7 +140,12 @@ def near_duplicates(
     items = profiles.join(
         classes.where("class is not null").select(F.col("class").alias("id"), *alike), ["id", *alike], "left_semi"
     ).dropDuplicates(["id", *alike])
-    groups = similar_groups(items.select("id", "size", "buckets"), _confirmed(texts, width, percent), percent / 100)
+    groups = similar_groups(
+        items.select("id", "size", "buckets"),
+        _confirmed(texts, width, percent),
+        lambda ids: texts.join(ids, "id").mapInArrow(_elements(width), "id long, component long, elements array<long>"),
+        percent / 100,
+    )
     labels = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
         *alike, F.coalesce("component", "class").alias("component_id")
     )

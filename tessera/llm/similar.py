@@ -4,32 +4,58 @@ Items that share a bucket are candidates. Comparing every pair would grow with
 the square of a bucket, so each bucket first compares its members with one hub:
 the member that meets the most others over all its buckets, which in a family
 of edited copies is the text they were made from. Components of the confirmed
-links settle nearly all buckets. Only where a bucket still spans several
-components are the members outside the hub's component compared with all
-members of other components. So every link that could join two components is
-tested, and none that could not.
+links settle nearly all buckets.
+
+Members of buckets that still span several components meet once more, by prefix
+filtering: two sets that are similar enough share an element among the rarest
+few of each. Edits are rarer than the text they were made in, so copies of one
+text don't all meet again, and no link between two components is passed over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected
 from tessera.session import new_workspace
 
 
+def _rare_elements_shared(crowd: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different components whose sets can be similar enough.
+
+    ``crowd`` has ``id``, ``component`` and ``elements``, an array. With sizes m
+    and n, similar sets have v = (m + n) s / (1 + s) elements in common at least.
+    So their first common one, in an order that both follow, has v - 1 more behind it.
+    """
+    single = crowd.select("id", "component", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    order = Window.partitionBy("id").orderBy("n", "element")
+    rare = (
+        single.join(single.groupBy("element").agg(F.count("id").alias("n")), "element")
+        .withColumn("left", F.col("size") + 1 - F.row_number().over(order))
+        .where((F.col("n") > 1) & (F.col("left") >= similarity * F.col("size")))
+        .drop("n")
+    )
+    a, b = rare.alias("a"), rare.alias("b")
+    least = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
+    meet = (
+        (F.col("a.element") == F.col("b.element")) & (F.col("a.id") < F.col("b.id"))
+        & (F.col("a.component") != F.col("b.component")) & (F.col("a.left") >= least) & (F.col("b.left") >= least)
+    )
+    return a.join(b, meet).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def similar_groups(
-    items: DataFrame, confirm: Callable[[DataFrame], DataFrame], size_ratio: float
+    items: DataFrame, confirm: Callable[[DataFrame], DataFrame], elements: Callable[[DataFrame], DataFrame], similarity: float
 ) -> DataFrame:
     """``(id, component)`` of every item with a confirmed link.
 
     ``items`` has ``id`` long, ``size`` (of the item's set) and ``buckets``
     array<long>. ``confirm`` takes candidate pairs ``(a, b)`` and returns those
-    that are links. Sets whose sizes differ by more than ``size_ratio`` can't
-    be similar enough and aren't compared.
+    whose Jaccard similarity is at least ``similarity``. ``elements`` takes rows
+    with an ``id`` and returns them with the set itself as ``elements``.
     """
     spark = items.sparkSession
     folder = new_workspace(spark, "similar")
@@ -48,29 +74,18 @@ def similar_groups(
         .agg(F.max(F.struct("met", (-F.col("id")).alias("id"), "size")).alias("hub"))
         .select("bucket", (-F.col("hub.id")).alias("hub"), F.col("hub.size").alias("hub_size"))
     )
-    close = lambda x, y: F.least(x, y) >= size_ratio * F.greatest(x, y)
-    pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    close = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
     first = saved(
         members.join(hubs, "bucket").where(F.col("id") != F.col("hub")).where(close("size", "hub_size"))
-        .select(*pair("id", "hub")).distinct(),
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(),
         "first",
     )
     links = saved(confirm(first).select("a", "b"), "links")
     found = connected(links, "a", "b")
 
     labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    hub_labels = hubs.join(found.withColumnRenamed("id", "hub"), "hub", "left").select(
-        "bucket", F.coalesce("component", "hub").alias("hub_component")
-    )
-    outside = saved(
-        labelled.join(hub_labels, "bucket").where("component != hub_component")
-        .select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")),
-        "outside",
-    )
-    rest = saved(
-        labelled.join(outside, "bucket").where("component != other_component").where(close("size", "other_size"))
-        .select(*pair("id", "other")).distinct().join(first, ["a", "b"], "left_anti"),
-        "rest",
-    )
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    crowd = saved(labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "crowd")
+    rest = saved(_rare_elements_shared(elements(crowd), similarity), "rest")
     more = saved(confirm(rest).select("a", "b"), "more")
     return found if more.isEmpty() else connected(links.unionByName(more), "a", "b")
