@@ -31,7 +31,7 @@ def strip_space(text: Column) -> Column:
 
 def drop_one_carriage_return(text: Column) -> Column:
     """Remove a single trailing carriage return, keeping everything else."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def as_long(field: Column) -> Column:

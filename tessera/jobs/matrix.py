@@ -95,13 +95,27 @@ def multiply_files(spark: SparkSession, m_path: str, n_path: str, out_path: str,
 def matrix_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Load M and N into freshly created text tables, then report cell count and mean."""
     m, n = load_operands(spark, folder)
-    root = new_workspace(spark, "product_tables")
+    return summarize_tables(spark, m, n, new_workspace(spark, "product_tables"))
+
+
+def summarize_tables(spark: SparkSession, m: DataFrame, n: DataFrame, root: str) -> DataFrame:
+    """Load operands into fresh text tables ``M`` and ``N`` below ``root``; cell count and mean of their product."""
     for name, rows in (("M", m), ("N", n)):
         tables.recreate_table(spark, name, "i BIGINT, j BIGINT, v DOUBLE", f"{root}/{name}")
         tables.load_table(spark, name, rows)
     return mx.product_summary(mx.multiply(spark.table("M"), spark.table("N")))
 
 
+PRODUCT_ROW_NORMS_SQL = f"""WITH p AS ({PRODUCT_SQL})
+SELECT i, sum(v * v) AS sum_squares FROM p GROUP BY i"""
+
+
+def product_row_norms(spark: SparkSession, folder: str) -> DataFrame:
+    """For each row of the product, the sum of its squared cell values."""
+    cells = mx.multiply(*load_operands(spark, folder))
+    return cells.groupBy("i").agg(F.sum(F.col("v") * F.col("v")).alias("sum_squares"))
+
+
 def matrix_product_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
     """Cells in row-then-column order, also written as globally sorted ``i,j,v`` lines."""
     m, n = load_operands(spark, folder)
@@ -123,15 +137,9 @@ def partial_products(spark: SparkSession, folder: str) -> DataFrame:
     return mx.partial_products(m, n)
 
 
-PRODUCT_FROM_TABLES = """SELECT m.i AS i, n.j AS j, SUM(m.v * n.v) + 0.0 AS v
-FROM IDENTIFIER(:left_table) m, IDENTIFIER(:right_table) n
-WHERE m.j = n.i
-GROUP BY m.i, n.j"""
-
-
 def multiply_tables(spark: SparkSession, left_table: str, right_table: str) -> DataFrame:
     """Product of two catalog tables of ``(i, j, v)``, referred to only by name."""
-    return spark.sql(PRODUCT_FROM_TABLES, args={"left_table": left_table, "right_table": right_table})
+    return mx.multiply(spark.table(left_table), spark.table(right_table))
 
 
 def matrix_product_from_tables(spark: SparkSession, folder: str) -> DataFrame:

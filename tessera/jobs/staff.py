@@ -55,10 +55,10 @@ def run_employee_department_lines(
     spark: SparkSession, employee_rows: DataFrame, department_rows: DataFrame, output_path: str,
     sep: str = " ", mode: str = "errorifexists",
 ) -> DataFrame:
-    """Write one ``ename<sep>dname`` text line per joined pair; return the lines read back."""
+    """Write one ``ename<sep>dname`` text line per joined pair; return the pairs' lines, whole even if a name has line breaks."""
     pairs = rel.employee_department_names(employee_rows, department_rows)
     writers.write_lines(pairs, output_path, ["ename", "dname"], sep=sep, mode=mode)
-    return spark.read.option("lineSep", "\n").text(output_path).select(F.col("value").alias("line"))
+    return pairs.select(F.concat(F.coalesce("ename", F.lit("")), F.lit(sep), F.coalesce("dname", F.lit(""))).alias("line"))
 
 
 def employee_department_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,15 +8,19 @@ Invalid lines are written to a quarantine table of ``(file, line_no, text)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.jobs import matrix as matrix_jobs
+from tessera.jobs import staff
 from tessera.operators import components as cc
 from tessera.operators import matrix as mx
 from tessera.operators import paths
 from tessera.operators import relational as rel
 from tessera.plans.rounds import RoundStore
-from tessera.session import new_workspace, read_table
+from tessera.session import new_workspace, path_exists, read_table
 from tessera.sources import parsers, readers, writers
 from tessera.sources.lines import read_lines, under
 from tessera.sources.parsers import Parsed
@@ -101,7 +105,11 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined(parsed: Parsed, quarantine_path: str) -> DataFrame:
     """Write the invalid lines to the quarantine table and return the valid rows."""
-    parsed.invalid.write.mode("append").parquet(quarantine_path)
+    rows = parsed.invalid
+    if path_exists(rows.sparkSession, quarantine_path):
+        known = rows.sparkSession.read.schema(rows.schema).parquet(quarantine_path)
+        rows = rows.join(known, ["file", "line_no"], "left_anti")
+    rows.write.mode("append").parquet(quarantine_path)
     return parsed.valid
 
 
@@ -177,6 +185,79 @@ def matrix_product_from_text(spark: SparkSession, folder: str) -> DataFrame:
     return run_product_from_lines(spark, raw_lines(spark, folder), f"{work}/cells", f"{work}/quarantine")
 
 
+def _named(spark: SparkSession, layouts: dict[str, str]) -> DataFrame:
+    """Lines of the files at each path, filed under the folder that gives their layout."""
+    parts = [read_lines(spark, path).withColumn("file", F.concat(F.lit(f"{layout}/"), "file")) for layout, path in layouts.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_product_summary_from_lines(spark: SparkSession, lines: DataFrame, tables_path: str, quarantine_path: str) -> DataFrame:
+    """Validate operand lines, load one fresh text table per operand, and report the product's cell count and mean."""
+    m, n = mx.operands(quarantined(parsers.parse_matrix(lines), quarantine_path))
+    return matrix_jobs.summarize_tables(spark, m, n, tables_path)
+
+
+def product_summary_from_files(
+    spark: SparkSession, m_path: str, n_path: str, tables_path: str, quarantine_path: str
+) -> DataFrame:
+    lines = _named(spark, {"matrix/M": m_path, "matrix/N": n_path})
+    return run_product_summary_from_lines(spark, lines, tables_path, quarantine_path)
+
+
+def matrix_product_summary_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell count and mean of the product of the stored operand lines."""
+    work = new_workspace(spark, "summary_from_text")
+    return run_product_summary_from_lines(spark, raw_lines(spark, folder), f"{work}/tables", f"{work}/quarantine")
+
+
+def run_sorted_product_from_lines(spark: SparkSession, lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
+    """Validate operand lines, multiply, and write the cells as ``i,j,v`` lines sorted over all files."""
+    m, n = mx.operands(quarantined(parsers.parse_matrix(lines), quarantine_path))
+    writers.write_delimited(mx.sort_cells(mx.multiply(m, n)), output_path)
+    return mx.sort_cells(readers.read_matrix(spark, output_path))
+
+
+def sorted_product_from_files(
+    spark: SparkSession, m_path: str, n_path: str, output_path: str, quarantine_path: str
+) -> DataFrame:
+    lines = _named(spark, {"matrix/M": m_path, "matrix/N": n_path})
+    return run_sorted_product_from_lines(spark, lines, output_path, quarantine_path)
+
+
+def matrix_product_sorted_export_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted cells of the product of the stored operand lines."""
+    work = new_workspace(spark, "sorted_from_text")
+    return run_sorted_product_from_lines(spark, raw_lines(spark, folder), f"{work}/cells", f"{work}/quarantine")
+
+
+def run_staff_lines(spark: SparkSession, lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
+    """Validate staff lines, join them on the department number, and write one line per pair."""
+    employees = quarantined(parsers.parse_employees(lines), quarantine_path)
+    departments = quarantined(parsers.parse_departments(lines), quarantine_path)
+    return staff.run_employee_department_lines(spark, employees, departments, output_path)
+
+
+def staff_lines_from_files(
+    spark: SparkSession, employees_path: str, departments_path: str, output_path: str, quarantine_path: str
+) -> DataFrame:
+    lines = _named(spark, {"staff/employees": employees_path, "staff/departments": departments_path})
+    return run_staff_lines(spark, lines, output_path, quarantine_path)
+
+
+def untyped_join_from_files(spark: SparkSession, employees_path: str, departments_path: str, output_path: str) -> DataFrame:
+    """Join staff files on the dno text as it stands, and write ``ename,dname,address`` lines."""
+    fields = lambda path: parsers.untyped_fields(read_lines(spark, path))
+    joined = rel.employee_department_untyped(fields(employees_path), fields(departments_path))
+    writers.write_delimited(joined, output_path)
+    return joined
+
+
+def employee_department_lines_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee and department names of the stored staff lines, joined."""
+    work = new_workspace(spark, "staff_from_text")
+    return run_staff_lines(spark, raw_lines(spark, folder), f"{work}/lines", f"{work}/quarantine")
+
+
 def run_sum_partials(spark: SparkSession, lines: DataFrame, output_path: str, quarantine_path: str,
                      mode: str = "errorifexists") -> DataFrame:
     """Second product stage: add written partial products sharing a cell; write ``i j<TAB>v``."""
@@ -235,7 +316,7 @@ def source_distances_from_files(spark: SparkSession, input_path: str, scratch: s
 
 
 def source_distances_from_text(spark: SparkSession, folder: str) -> DataFrame:
-    return run_distances_from_lines(spark, raw_lines(spark, folder), new_workspace(spark, "distances_from_text"))
+    return run_distances_from_lines(spark, raw_lines(spark, folder), new_workspace(spark, "distances_from_text"), show=True)
 
 
 COMPONENTS_FROM_TEXT_SQL = f"""WITH RECURSIVE adj AS ({READ_ADJACENCY_SQL}),

@@ -13,11 +13,7 @@ Each round only vertices whose label changed in the previous round send offers
 (a frontier). Offers from unchanged vertices were already applied, so the
 result equals a full synchronous round while the join shrinks as labels
 settle. State is saved per round (``tessera.plans.rounds``), which also cuts
-the lineage. For large graphs the link table is written once per run,
-bucketed by tail, and each round's state is bucketed by vertex id, so the
-frontier-to-links join and the merge of offers into the state reuse those
-partitionings instead of shuffling the links and the whole state every round;
-small graphs keep plain files, where the bucketed write costs more than it saves.
+the lineage.
 """
 
 from __future__ import annotations
@@ -28,11 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.skew import heavy_keys, salted_join
-from tessera.plans.rounds import RoundStore, StopRequested, write_bucketed
+from tessera.plans.rounds import RoundStore, StopRequested
 
 STATE_SCHEMA = "id long, component long, changed int"
-# Vertex count from which round states are bucketed by id.
-BUCKET_ROWS = 2_000_000
 
 
 def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:
@@ -71,13 +65,8 @@ def merged_adjacency(adjacency: DataFrame) -> DataFrame:
 
 def list_only_vertices(adjacency: DataFrame) -> DataFrame:
     """Elements that never have a line: ``(id, listed_by)`` = distinct ids listing them."""
-    listed = links(adjacency).select(F.col("dst").alias("id"), F.col("src"))
-    owners = adjacency.select("id").distinct()
-    return (
-        listed.join(owners, "id", "left_anti")
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("listed_by"))
-    )
+    listed = links(adjacency).groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("listed_by"))
+    return listed.join(adjacency.select("id").distinct(), "id", "left_anti")
 
 
 def vertex_degrees(adjacency: DataFrame) -> DataFrame:
@@ -135,11 +124,9 @@ def propagate(
     adjacency: DataFrame,
     store: RoundStore,
     rounds: int | None = 5,
-    max_rounds: int = 10_000,
     stop_after: int | None = None,
     extra_state=None,
     hops_per_save: int = 1,
-    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Run minimum-label propagation with per-round saved state.
 
@@ -151,32 +138,21 @@ def propagate(
     ``extra_state(state) -> DataFrame`` may widen what is saved each round; the
     three state columns must stay in it. With ``rounds=None`` only the final
     labels matter, so ``hops_per_save`` rounds are planned together between
-    two saves. States of at least ``bucket_rows`` vertices are saved as
-    bucketed tables (see the module notes).
+    two saves.
     """
     widen = extra_state or (lambda s: s)
     done = store.latest_round()
     if done is None:
         seeds = seed_labels(adjacency).withColumn("changed", F.lit(0))
-        state = store.save(0, widen(seeds), observe={"rows": F.count(F.lit(1))})
-        vertex_rows = store.last_metrics["rows"]
+        state = store.save(0, widen(seeds))
         done = 0
     else:
         state = store.load(done)
-        vertex_rows = state.count()
-    # A large state is saved bucketed by id and the links are written once,
-    # bucketed by tail: each round then joins the frontier to the links and
-    # merges offers into the state without shuffling the links or the state.
-    # Small states are cheaper to rewrite plainly.
-    bucket = "id" if extra_state is None and vertex_rows >= bucket_rows else None
-    if bucket:
-        link_table = write_bucketed(links(adjacency), f"{store.root}/links-{store.attempt}", "src")
-    else:
-        link_table = links(adjacency).persist(StorageLevel.MEMORY_AND_DISK)
+    link_table = links(adjacency).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         hot_sources = heavy_keys(link_table, "src")
         settled = None
-        while (rounds is None or done < rounds) and done < max_rounds:
+        while rounds is None or done < rounds:
             if stop_after is not None and done >= stop_after:
                 raise StopRequested(f"stopped after round {done}")
             core = state.select("id", "component", "changed")
@@ -189,12 +165,10 @@ def propagate(
                 sending = nxt.where(F.col("changed") == hop)
                 nxt = _apply_round(nxt, _offers(link_table, sending, hot_sources), hop + 1)
             state = store.save(
-                done + step, widen(nxt), observe={"changed": F.count_if(F.col("changed") == done + step)}, bucket_by=bucket
+                done + step, widen(nxt), observe={"changed": F.count_if(F.col("changed") == done + step)}
             )
             settled = store.last_metrics["changed"] == 0
             done += step
-        if rounds is None and done >= max_rounds:
-            raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
         return state
     finally:
         store.flush()

@@ -10,19 +10,20 @@ Scale notes
 The product's join emits, per shared index s, (left entries at s) x (right
 entries at s) rows. Repeated coordinates are summed on each operand first,
 which is exact by distributivity and shrinks the join's inputs. A shared index
-holding a large share of either operand is found with a bounded pass
-(:func:`tessera.operators.skew.heavy_keys`) and split into sub-keys, so its
-partial products are spread over many tasks instead of one; the per-cell sum
+with more partial products than an average shuffle partition is split into as
+many sub-keys as it fills (:func:`hot_shared_indices`), so its partial products are spread over many tasks instead of one; the per-cell sum
 is partially aggregated on the map side before its shuffle.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.operators.skew import DEFAULT_SHARE, heavy_keys, salted_join
+from tessera.operators.skew import heavy_keys, partition_share, salted_join
 from tessera.schemas import require_columns
 
 
@@ -43,11 +44,21 @@ def sum_cells(entries: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> DataFra
     return entries.groupBy(*keys).agg(F.sum("v").alias("v"))
 
 
-def hot_shared_indices(m: DataFrame, n: DataFrame, share: float | None = DEFAULT_SHARE) -> tuple[dict, dict]:
-    """Hot shared indices of M (by column) and of N (by row), each with its number of sub-keys."""
-    if not share:
-        return {}, {}
-    return heavy_keys(m, "j", share), heavy_keys(n, "i", share)
+def hot_shared_indices(m: DataFrame, n: DataFrame) -> tuple[dict, dict]:
+    """Shared indices with more partial products than one shuffle partition's share, and their sub-keys.
+
+    An index is split on the side with more entries and copied on the other.
+    There are fewer such indices than shuffle partitions.
+    """
+    share = partition_share(m)
+    fanout = shared_index_fanout(m, n).where("partial_products > 0")
+    total = fanout.agg(F.sum("partial_products")).first()[0] or 0
+    hot: tuple[dict, dict] = ({}, {})
+    for row in fanout.where(F.col("partial_products") > share * total).collect():
+        pieces = min(math.ceil(row["partial_products"] / (share * total)), max(row["m_entries"], row["n_entries"]))
+        if pieces > 1:
+            hot[row["m_entries"] < row["n_entries"]][row["s"]] = pieces
+    return hot
 
 
 def partial_products(
@@ -67,16 +78,16 @@ def partial_products(
 
 
 def multiply(
-    m: DataFrame, n: DataFrame, presum: bool = True, skew_share: float | None = DEFAULT_SHARE
+    m: DataFrame, n: DataFrame, presum: bool = True, hot: tuple[dict, dict] | None = None
 ) -> DataFrame:
     """Sparse product M x N as ``(i, j, v)``; one row per cell at any partition count.
 
     With ``presum`` the repeated coordinates of each operand are added first
     (exact: a sum of products over repeats equals the product of the sums).
-    Hot shared indices are found on the raw operands (``skew_share``; None
-    turns the check off) and split across tasks in the join.
+    Entries with a null value are ignored. Hot shared indices (``hot``, found
+    here when not given) are split across tasks in the join.
     """
-    hot = hot_shared_indices(m, n, skew_share)
+    m, n = m.where(F.col("v").isNotNull()), n.where(F.col("v").isNotNull())
     if presum:
         m, n = sum_cells(m), sum_cells(n)
     terms = partial_products(m, n, hot)

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.skew import heavy_keys, heavy_keys_of, salted_join
-from tessera.plans.rounds import RoundStore, StopRequested, write_bucketed
+from tessera.plans.rounds import RoundStore, StopRequested
+from tessera.session import checkpoint_root
 
 STATE_SCHEMA = "id long, distance long, changed int"
-# Reached-vertex count from which round states are bucketed by id.
-BUCKET_ROWS = 2_000_000
+# Rounds before the first search for a negative cycle; each later one waits twice as long.
+CYCLE_CHECK = 16
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -100,10 +101,8 @@ def relax(
     source: int = 0,
     rounds: int | None = 4,
     stop_after: int | None = None,
-    cycle_check_after: int = 64,
     hops_per_save: int = 1,
     predecessors: bool = False,
-    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Distances after ``rounds`` synchronous relaxation rounds (None: until settled).
 
@@ -116,24 +115,21 @@ def relax(
     relaxation rounds are planned together between two saves, which cuts the
     per-save cost while keeping each plan small.
 
-    The state's size is observed as it is saved; once it reaches
-    ``bucket_rows`` vertices, later rounds save it bucketed by id and the edge
-    table is written once bucketed by tail, so the frontier-to-edges join and
-    the merge of offers no longer shuffle the edges or the state.
+    Predecessors also show a negative cycle while it is being walked: see
+    :func:`has_cycle`. The search runs after 16 rounds, then 32, 64 and so on.
     """
     graph = clean_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    vertex_bound = None
+    track = predecessors or rounds is None
+    next_check = CYCLE_CHECK
     try:
         hot_tails = heavy_keys(graph, "src")
         done = store.latest_round()
         if done is None:
-            state = store.save(0, seed_distances(graph, source, predecessors))
+            state = store.save(0, seed_distances(graph, source, track))
             done = 0
         else:
             state = store.load(done)
         settled = None
-        bucket = None
-        joinable = graph
         while rounds is None or done < rounds:
             if stop_after is not None and done >= stop_after:
                 raise StopRequested(f"stopped after round {done}")
@@ -141,34 +137,42 @@ def relax(
             if rounds is None:
                 if settled if settled is not None else frontier.isEmpty():
                     break
-                if done >= cycle_check_after:
-                    if vertex_bound is None:
-                        vertex_bound = _vertex_count(graph) + 1
-                    # A walk that still improves after as many edges as there are
-                    # vertices repeats a vertex, so it runs around a negative cycle.
-                    if done >= vertex_bound:
+                if done >= next_check:
+                    next_check = 2 * done
+                    if has_cycle(state.where(F.col("changed") > done // 2)):
                         raise ValueError("a negative-weight cycle is reachable from the source")
             step = 1 if rounds is not None else max(1, hops_per_save)
-            nxt = state.select("id", "distance", "changed", *(["pred"] if predecessors else []))
+            nxt = state.select("id", "distance", "changed", *(["pred"] if track else []))
             for hop in range(done, done + step):
                 sending = nxt.where(F.col("changed") == hop)
-                nxt = apply_offers(nxt, relax_offers(joinable, sending, hot_tails, predecessors), hop + 1)
-            metrics = {"improved": F.count_if(F.col("changed") == done + step), "rows": F.count(F.lit(1))}
-            state = store.save(done + step, nxt, observe=metrics, bucket_by=bucket)
+                nxt = apply_offers(nxt, relax_offers(graph, sending, hot_tails, track), hop + 1)
+            state = store.save(done + step, nxt, observe={"improved": F.count_if(F.col("changed") == done + step)})
             settled = store.last_metrics["improved"] == 0
             done += step
-            if bucket is None and store.last_metrics["rows"] >= bucket_rows:
-                bucket = "id"
-                joinable = write_bucketed(graph, f"{store.root}/edges-{store.attempt}", "src")
-        return state
+        return state if predecessors or not track else state.drop("pred")
     finally:
         store.flush()
         graph.unpersist()
 
 
-def _vertex_count(edges: DataFrame) -> int:
-    ends = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v")))
-    return ends.agg(F.count_distinct("v")).first()[0]
+def has_cycle(improved: DataFrame) -> bool:
+    """True when the predecessors of recently improved vertices run in a circle.
+
+    Distances that fall forever do so around a negative cycle, whose vertices
+    all improve again on every lap and then name each other as predecessors.
+    Each step doubles the length of the predecessor chains looked at and drops
+    vertices whose chain leaves the set. A chain longer than the set is a circle.
+    """
+    checkpoint_root(improved.sparkSession)
+    chains = improved.where(F.col("pred").isNotNull()).select("id", "pred").checkpoint()
+    left, length = chains.count(), 1
+    while 0 < left >= length:
+        onward = chains.select(F.col("id").alias("pred"), F.col("pred").alias("next"))
+        chains = chains.join(onward, "pred").select("id", F.col("next").alias("pred")).checkpoint()
+        length *= 2
+        if chains.isEmpty():
+            return False
+    return left > 0
 
 
 def distances_of(state: DataFrame) -> DataFrame:

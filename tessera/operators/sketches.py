@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import heavy_keys, salted_join
+
 
 def distinct_vertices(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
     """``vertices_estimate``: distinct values among src and non-null dst."""
@@ -48,12 +50,16 @@ def out_degree_quantiles(edges: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99
     return quantile_rows(degrees, "out_degree", qs, "out_degree")
 
 
-def product_cell_estimate(m: DataFrame, n: DataFrame, lg_k: int = 12) -> DataFrame:
-    """``cells_estimate``: distinct (i, j) of M x N, estimated from per-index sketches."""
+def product_cell_estimate(m: DataFrame, n: DataFrame, lg_k: int = 15) -> DataFrame:
+    """``cells_estimate``: distinct (i, j) of M x N, estimated from per-index sketches.
+
+    Rows with common columns err alike, so errors don't average out; sketches of
+    2^15 registers keep the standard error below 0.6 percent.
+    """
     columns_at = n.groupBy(F.col("i").alias("s")).agg(F.hll_sketch_agg("j", lg_k).alias("sketch"))
     row_entries = m.select("i", F.col("j").alias("s")).distinct()
     per_row = (
-        row_entries.join(columns_at, "s")
+        salted_join(row_entries, columns_at, "s", heavy_keys(row_entries, "s"), {}, ["i"], ["s"])
         .groupBy("i")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )

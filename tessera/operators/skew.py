@@ -25,23 +25,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARE = 0.01
-DEFAULT_SALTS = 32
+
+def partition_share(df: DataFrame) -> float:
+    """The share of rows that one shuffle partition holds when all hold the same."""
+    return 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def heavy_keys_of(
-    df: DataFrame, keys: Sequence[str], share: float = DEFAULT_SHARE, max_salts: int = DEFAULT_SALTS
+    df: DataFrame, keys: Sequence[str], share: float | None = None
 ) -> dict[str, dict]:
     """Hot values of each column in ``keys``, mapped to their number of sub-keys.
 
     Two passes for all columns together: one frequent-items aggregate proposes
-    candidates (at most 1/(2*share) per column), and one global aggregate
-    counts each candidate exactly (no shuffle). A value holding ``c`` of the
-    ``total`` rows gets ``floor(c / (share * total))`` sub-keys, at most
-    ``max_salts``; values worth fewer than two are left alone.
+    candidates (at most 1/share per column), and one global aggregate
+    counts each candidate exactly (no shuffle). ``share`` defaults to that of
+    one shuffle partition. A value that holds more gets as many sub-keys as it
+    fills such shares.
     """
-    # Only values worth two units qualify, so ask for items above twice the share.
-    found = df.stat.freqItems(list(keys), min(1.0, 2 * share)).first()
+    share = share or partition_share(df)
+    found = df.stat.freqItems(list(keys), max(share, 1e-4)).first()  # Spark's least share
     candidates = {k: [c for c in (found[f"{k}_freqItems"] or []) if c is not None] for k in keys}
     if not any(candidates.values()):
         return {k: {} for k in keys}
@@ -55,16 +57,16 @@ def heavy_keys_of(
     for k in keys:
         pieces = {}
         for n, c in enumerate(candidates[k]):
-            p = min(max_salts, math.floor(counts[f"{k}__{n}"] / unit)) if unit > 0 else 0
+            p = math.ceil(counts[f"{k}__{n}"] / unit) if unit > 0 else 0
             if p >= 2:
                 pieces[c] = p
         hot[k] = dict(sorted(pieces.items()))
     return hot
 
 
-def heavy_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE, max_salts: int = DEFAULT_SALTS) -> dict:
+def heavy_keys(df: DataFrame, key: str, share: float | None = None) -> dict:
     """Hot values of ``key`` mapped to their number of sub-keys (see :func:`heavy_keys_of`)."""
-    return heavy_keys_of(df, [key], share, max_salts)[key]
+    return heavy_keys_of(df, [key], share)[key]
 
 
 def _lookup(pieces: dict, key: str) -> Column:

@@ -13,18 +13,18 @@ deleted or overwritten.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 
 from pyspark import InheritableThread
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.session import is_fresh
+from tessera.session import path_exists
 
-_LOG_SCHEMA = "round int, path string"
+_LOG_SCHEMA = "round int, path string, saved_at double"
 
 
 class RoundStore:
@@ -36,15 +36,13 @@ class RoundStore:
         self.log_path = f"{self.root}/_rounds"
         self.attempt = uuid.uuid4().hex[:8]
         self.last_metrics: dict = {}
-        # A store in a workspace made by this process has no saved rounds until it saves one.
-        self._empty = is_fresh(self.root)
         self._pending: InheritableThread | None = None
         self._pending_error: BaseException | None = None
 
     def _record(self, round_no: int, path: str) -> None:
         try:
             record = self.spark.range(0, 1, 1, 1).select(
-                F.lit(round_no).cast("int").alias("round"), F.lit(path).alias("path")
+                F.lit(round_no).cast("int").alias("round"), F.lit(path).alias("path"), F.lit(time.time()).alias("saved_at")
             )
             record.write.mode("append").parquet(self.log_path)
         except BaseException as exc:
@@ -61,19 +59,16 @@ class RoundStore:
 
     def _log(self) -> DataFrame | None:
         self.flush()
-        if self._empty:
-            return None
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.log_path):
             return None
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
 
     def completed(self) -> list[tuple[int, str]]:
         """(round, path) of every finished round, in round order; newest path per round."""
         log = self._log()
         if log is None:
             return []
-        rows = log.groupBy("round").agg(F.max_by("path", "path").alias("path")).orderBy("round").collect()
+        rows = log.groupBy("round").agg(F.max_by("path", "saved_at").alias("path")).orderBy("round").collect()
         return [(r["round"], r["path"]) for r in rows]
 
     def latest_round(self) -> int | None:
@@ -87,34 +82,25 @@ class RoundStore:
             reader = reader.schema(schema)
         return reader.parquet(paths[round_no])
 
-    def save(
-        self, round_no: int, state: DataFrame, observe: dict[str, Column] | None = None, bucket_by: str | None = None
-    ) -> DataFrame:
+    def save(self, round_no: int, state: DataFrame, observe: dict[str, Column] | None = None) -> DataFrame:
         """Write the state of ``round_no``, record it, and return it read back.
 
         ``observe`` names aggregate expressions computed while the state is
         written (no extra pass); their values are left in ``last_metrics``.
-        With ``bucket_by`` the state is written as a bucketed table (as many
-        buckets as the session's shuffle partitions), so the next round's join
-        on that column reads it already partitioned instead of shuffling it.
         """
         path = f"{self.root}/round-{round_no:05d}-{self.attempt}"
         observation = None
         if observe:
             observation = Observation(f"round-{round_no}-{self.attempt}")
             state = state.observe(observation, *[c.alias(n) for n, c in observe.items()])
-        if bucket_by:
-            back = write_bucketed(state, path, bucket_by)
-        else:
-            state.write.parquet(path)
-            back = self.spark.read.schema(state.schema).parquet(path)
+        state.write.parquet(path)
+        back = self.spark.read.schema(state.schema).parquet(path)
         self.last_metrics = observation.get if observation is not None else {}
         # The round's record is written while the caller plans and runs the next
         # round; it is awaited before the next save and before progress is read.
         self.flush()
         self._pending = InheritableThread(target=self._record, args=(round_no, path))
         self._pending.start()
-        self._empty = False
         return back
 
     def history(self, schema: StructType | None = None) -> Iterator[tuple[int, DataFrame]]:
@@ -122,19 +108,5 @@ class RoundStore:
             yield round_no, self.load(round_no, schema)
 
 
-def write_bucketed(df: DataFrame, path: str, column: str) -> DataFrame:
-    """Write ``df`` at ``path`` as a table bucketed by ``column`` and return it read back.
-
-    The bucket count is the session's shuffle partition count, so a later join
-    or aggregate on ``column`` keeps the table's partitioning. The catalog
-    entry is an external table over ``path``, named uniquely for this write.
-    """
-    spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"tessera_{uuid.uuid4().hex}"
-    df.write.bucketBy(buckets, column).format("parquet").option("path", path).saveAsTable(name)
-    return spark.table(name)
-
-
 class StopRequested(RuntimeError):
     """Raised by a job when asked to stop after a given round (used to exercise resume)."""

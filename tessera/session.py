@@ -39,19 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-_FRESH: set[str] = set()
-
-
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    _FRESH.add(path)
-    return path
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_fresh(path: str) -> bool:
-    """True when ``path`` lies in a workspace this process created (so nothing is saved there yet)."""
-    return any(path == w or path.startswith(w + "/") for w in _FRESH)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the storage it names; any other trouble with it raises."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

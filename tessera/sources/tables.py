@@ -20,14 +20,16 @@ def recreate_table(spark: SparkSession, name: str, schema: str, location: str, s
 
     A temporary view of the same name, which would hide the table, is dropped
     too. White space is kept exactly on write and read (the CSV writer trims it
-    by default); a value holding the separator is quoted so that it reads back whole.
+    by default). Every value is quoted and null has a mark of its own, so empty
+    texts and line breaks within a value read back as they were.
     """
     spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(
         f"CREATE TABLE {_quote(name)} ({schema}) USING csv "
         f"OPTIONS (sep '{sep}', header 'false', ignoreLeadingWhiteSpace 'false', "
-        f"ignoreTrailingWhiteSpace 'false') LOCATION '{location}'"
+        f"ignoreTrailingWhiteSpace 'false', quoteAll 'true', escape '\"', multiLine 'true', lineSep '\\n', "
+        f"nullValue '\\\\N', emptyValue '') LOCATION '{location}'"
     )
 
 

@@ -6,22 +6,19 @@ time. Rows can be replayed (exact copies) and some lack a weight or a head.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.plans.rounds import RoundStore
+from tessera.session import path_exists
 from tessera.streaming.sources import run_batches
 
 COLUMNS = ["src", "weight", "dst", "observed_at", "ingested_at"]
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def complete(rows: DataFrame) -> DataFrame:

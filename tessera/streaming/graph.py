@@ -7,14 +7,13 @@ version and a replayed batch is skipped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import connectivity
-from tessera.operators.paths import apply_offers, relax_offers
+from tessera.operators.paths import CYCLE_CHECK, apply_offers, has_cycle, relax_offers
 from tessera.plans.rounds import RoundStore
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, path_exists
 from tessera.streaming.sources import run_batches
 
 
@@ -26,23 +25,18 @@ class StreamingDistances:
     every vertex that improves relaxes its out-edges (old and new) until
     nothing improves. Inner rounds cut lineage with ``checkpoint()``; the
     batch's final distances are saved as the version for that batch.
-    Weights are expected to be non-negative; a batch that keeps improving for
-    ``max_rounds`` rounds raises (a negative cycle).
+    A reachable negative cycle raises an error.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: int = 0, max_rounds: int = 10_000):
+    def __init__(self, spark: SparkSession, root: str, source: int = 0):
         self.spark = spark
         self.source = source
         self.store = RoundStore(spark, f"{root}/distances")
         self.edge_path = f"{root}/edges"
-        self.max_rounds = max_rounds
         checkpoint_root(spark)
 
     def edges(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("src long, weight long, dst long").parquet(self.edge_path)
-        except AnalysisException:
-            return None
+        return self.spark.read.schema("src long, weight long, dst long").parquet(self.edge_path) if path_exists(self.spark, self.edge_path) else None
 
     def distances(self) -> DataFrame:
         done = self.store.latest_round()
@@ -57,14 +51,17 @@ class StreamingDistances:
         new = batch.where(F.col("weight").isNotNull() & F.col("dst").isNotNull()).select("src", "weight", "dst")
         new.write.mode("append").parquet(self.edge_path)
         graph = self.edges()
-        state = self.distances().select("id", "distance", F.lit(0).alias("changed"))
-        state = apply_offers(state, relax_offers(new, state), 1).checkpoint()
-        rounds = 1
+        none = F.lit(None).cast("long").alias("pred")
+        state = self.distances().select("id", "distance", F.lit(0).alias("changed"), none)
+        state = apply_offers(state, relax_offers(new, state, with_tail=True), 1).checkpoint()
+        rounds, next_check = 1, CYCLE_CHECK
         while not state.where(F.col("changed") == rounds).isEmpty():
-            if rounds >= self.max_rounds:
-                raise ValueError("distances keep improving: a negative-weight cycle is reachable")
+            if rounds >= next_check:
+                next_check = 2 * rounds
+                if has_cycle(state.where(F.col("changed") > rounds // 2)):
+                    raise ValueError("a negative-weight cycle is reachable from the source")
             frontier = state.where(F.col("changed") == rounds)
-            state = apply_offers(state, relax_offers(graph, frontier), rounds + 1).checkpoint()
+            state = apply_offers(state, relax_offers(graph, frontier, with_tail=True), rounds + 1).checkpoint()
             rounds += 1
         self.store.save(batch_id, state.select("id", "distance", F.lit(0).alias("changed")))
         self.store.flush()

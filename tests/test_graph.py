@@ -135,25 +135,6 @@ def test_undirected_components_match_union_find(spark, scratch):
     assert got == union_find(pairs, vertices)
 
 
-def test_bucketed_rounds_give_same_labels_without_state_shuffle(spark, scratch):
-    import contextlib
-    import io
-
-    from pyspark.sql import functions as F
-
-    rnd = random.Random(21)
-    lines = [(rnd.randrange(60), [rnd.randrange(80) for _ in range(rnd.randrange(0, 4))]) for _ in range(90)]
-    adj = adjacency(spark, lines)
-    plain = rows(cc.labels_of(cc.propagate(adj, RoundStore(spark, f"{scratch}/p"), None)))
-    store = RoundStore(spark, f"{scratch}/b")
-    state = cc.propagate(adj, store, None, bucket_rows=0)
-    assert rows(cc.labels_of(state)) == plain
-    buffer = io.StringIO()
-    with contextlib.redirect_stdout(buffer):
-        state.join(state.groupBy("id").agg(F.min("component").alias("m")), "id").explain()
-    assert "Bucketed: true" in buffer.getvalue()
-
-
 def test_snapshot_job_resumes_from_saved_state(spark, scratch):
     lines = [(k, [k + 1, k + 3]) for k in range(20)] + [(30, [2]), (31, [])]
     adj = adjacency(spark, lines)

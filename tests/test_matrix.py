@@ -132,18 +132,33 @@ def test_shape_stats_counts_repeats_and_nulls(spark):
 
 
 def test_hot_shared_index_is_salted_without_changing_cells(spark):
-    from tessera.operators.skew import heavy_keys
-
     rnd = np.random.default_rng(3)
     # Shared index 0 holds about half of M's entries and a few of N's.
     m = [(int(i), 0 if k % 2 == 0 else int(rnd.integers(1, 50)), float(rnd.integers(-5, 6)))
          for k, i in enumerate(rnd.integers(0, 300, 4000))]
     n = [(int(s), int(j), float(rnd.integers(-5, 6))) for s, j in zip(rnd.integers(0, 50, 1500), rnd.integers(0, 80, 1500))]
     mdf, ndf = frame(spark, m), frame(spark, n)
-    assert list(heavy_keys(mdf, "j")) == [0]
+    assert list(mx.hot_shared_indices(mdf, ndf)[0]) == [0]
     salted = rows(mx.multiply(mdf, ndf))
-    plain = rows(mx.multiply(mdf, ndf, skew_share=None))
+    plain = rows(mx.multiply(mdf, ndf, hot=({}, {})))
     assert len(salted) == len(plain)
     assert all(a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-9 for a, b in zip(salted, plain))
     terms = mx.partial_products(mdf, ndf)
     assert terms.count() == mx.partial_products(mdf, ndf, hot=({}, {})).count()
+
+
+def test_hot_indices_of_stored_operands_are_split(spark, data_dir):
+    from tessera.jobs.matrix import load_operands
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        hot_m, hot_n = mx.hot_shared_indices(*load_operands(spark, f"{data_dir}/sf0.1"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 0 in hot_m | hot_n and all(pieces > 1 for pieces in (hot_m | hot_n).values())
+
+
+def test_null_values_give_no_cells(spark):
+    m, n = frame(spark, [(0, 0, None), (1, 0, 2.0)]), frame(spark, [(0, 0, 3.0), (0, 1, None)])
+    assert rows(mx.multiply(m, n)) == [(1, 0, 6.0)]

@@ -69,7 +69,7 @@ def test_parallel_edges_and_negative_cycle(spark, scratch):
     assert dist(spark, [(0, 5, 1), (0, 2, 1), (1, 1, 0)], f"{scratch}/a") == [(0, 0), (1, 2)]
     assert dist(spark, [(0, -1, 0)], f"{scratch}/b") == [(0, -4)]
     with pytest.raises(ValueError, match="negative"):
-        paths.relax(edges(spark, [(0, -1, 0)]), RoundStore(spark, f"{scratch}/c"), 0, None, cycle_check_after=0)
+        paths.relax(edges(spark, [(0, -1, 0)]), RoundStore(spark, f"{scratch}/c"), 0, None)
 
 
 def test_overflow_raises(spark, scratch):
@@ -130,8 +130,15 @@ def test_predecessors_form_a_shortest_path_tree(spark, scratch):
             x = got[x][1]
 
 
-def test_bucketed_rounds_give_same_distances(spark, scratch):
-    rnd = random.Random(17)
-    triples = [(rnd.randrange(30), rnd.randrange(0, 7), rnd.randrange(30)) for _ in range(120)]
-    state = paths.relax(edges(spark, triples), RoundStore(spark, scratch), 0, None, bucket_rows=2)
-    assert rows(paths.distances_of(state)) == brute(triples, 100)
+def test_small_negative_cycle_in_a_large_graph_fails_early(spark, scratch):
+    path = [(k, 1, k + 1) for k in range(3000)]
+    store = RoundStore(spark, f"{scratch}/cycle")
+    with pytest.raises(ValueError, match="negative"):
+        paths.relax(edges(spark, path + [(2, -5, 1)]), store, 0, None)
+    assert store.latest_round() <= 40
+
+
+def test_long_cheap_path_is_no_cycle(spark, scratch):
+    triples = [(k, -1, k + 1) for k in range(40)] + [(0, 100, k) for k in range(2, 40)]
+    state = paths.relax(edges(spark, triples), RoundStore(spark, scratch), 0, None)
+    assert rows(paths.distances_of(state)) == [(k, -k) for k in range(41)]

@@ -15,8 +15,8 @@ def bag(df):
 def test_piece_counts_follow_share(spark):
     keys = [0] * 500 + [1] * 50 + [2] * 15 + list(range(100, 535))
     df = spark.createDataFrame([(k, n) for n, k in enumerate(keys)], "k long, n long")
-    hot = heavy_keys(df, "k")
-    assert hot == {0: 32, 1: 5}
+    assert heavy_keys(df, "k", 0.01) == {0: 50, 1: 5, 2: 2}
+    assert list(heavy_keys(df, "k")) == [0]  # above the share of one of the session's partitions
     assert heavy_keys(spark.createDataFrame([(k, k) for k in range(1000)], "k long, n long"), "k") == {}
 
 
