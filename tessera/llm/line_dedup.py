@@ -63,8 +63,9 @@ def _confirmed(lines: DataFrame, similarity: float):
     """A function that keeps those pairs of lines whose full sets are similar enough."""
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        of = lambda side: lines.select(F.col("id").alias(side), character_runs(F.col("line")).alias(f"runs_{side}"))
-        both = pairs.join(of("b"), "b").join(of("a"), "a").select(
+        of = lambda side: lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}"))
+        runs = [character_runs(F.col(f"line_{side}")).alias(f"runs_{side}") for side in "ab"]
+        both = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", *runs).select(
             "a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("common"), (F.size("runs_a") + F.size("runs_b")).alias("all")
         )
         return both.where(F.col("common") >= similarity * (F.col("all") - F.col("common"))).select("a", "b")
@@ -92,8 +93,9 @@ def drop_repeated_lines(
     )
     classes = saved(lines.groupBy("id").agg(F.first("line").alias("line")), "classes")
     items = saved(_signed(classes), "items")
-    sets = classes.select("id", F.transform(character_runs(F.col("line")), lambda run: F.xxhash64(run)).alias("elements"))
-    groups = similar_groups(items, _confirmed(classes, similarity), lambda ids: sets.join(ids, "id"), similarity)
+    elements = F.transform(character_runs(F.col("line")), lambda run: F.xxhash64(run)).alias("elements")
+    sets = lambda ids: classes.join(ids, "id").select("id", "component", elements)
+    groups = similar_groups(items, _confirmed(classes, similarity), sets, similarity)
 
     places = saved(lines.select("id", "doc", "print", "at"), "places")
     first = F.min(F.struct("doc", "print", "at")).alias("first")
