@@ -8,7 +8,7 @@ segments of one body may lie in different files: it groups them by the id of
 their first record, orders them by segment number, checks the total length, and
 then decodes the chunks.
 
-Spark's text writer puts the records into files, so the folder may be on any
+Spark's text writer puts the records into compressed files, so the folder may be on any
 storage that Spark writes to, and lost tasks leave nothing behind. A file holds
 at most ``RECORDS_PER_FILE`` segments, which bounds what one task reads at once.
 
@@ -20,6 +20,7 @@ an equal page with one, and is a response otherwise. Other columns are ignored.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -129,7 +130,7 @@ def write_archives(
     )
     (
         known.mapInArrow(_records(segment_bytes), "record binary").select(F.col("record").cast("string").alias("value"))
-        .write.option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+        .write.option("compression", "gzip").option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
     )
 
 
@@ -159,7 +160,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
             rows = []
-            for h, block in parse_records(content.as_py()):
+            for h, block in parse_records(gzip.decompress(content.as_py())):
                 kind, length = h["warc-type"], None
                 if kind == "revisit":
                     http = dict(line.lower().split(b": ", 1) for line in block.split(b"\r\n") if b": " in line)
