@@ -67,7 +67,9 @@ def with_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``_words`` and the counts that the base rules use."""
     content = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return documents.withColumn("_words", words_of(F.col(text))).withColumns(
+    # A generator, unlike a plain column, isn't copied into later filters, where each element would split the text again.
+    words = F.explode(F.array(words_of(F.col(text))))
+    return documents.withColumn("_words", words).withColumns(
         {
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),

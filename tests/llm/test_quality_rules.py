@@ -42,3 +42,9 @@ def test_rejects_unseen_junk_and_keeps_unseen_good_text(spark):
     labelled = df.where("doc_id < 200 and doc_id % 4 != 0").select("doc_id")
     held_out = judge_quality(df, labelled).where("doc_id >= 200").collect()
     assert all(r.kept == (r.doc_id % 4 != 0) for r in held_out)
+
+
+def test_filtering_on_the_verdict_splits_each_text_once(spark):
+    df = spark.createDataFrame([(1, "a b c " * 40, None)], SCHEMA)
+    plan = judge_quality(df, df).where("kept").select("doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Filter" in line and "split(replace" in line]
