@@ -8,9 +8,9 @@ exact Jaccard similarity of the sets confirms candidate pairs, and components of
 confirmed pairs are the groups. The occurrence with the smallest document id and
 line number stays.
 
-All of it is DataFrame work. Signatures are grouped minima over lines that are
-already together, so they need no shuffle of their own, and documents are
-joined only with the numbers of the lines they lose.
+All of it is DataFrame work. Signatures are grouped minima, combined before
+their shuffle, and documents are joined only with the numbers of the lines they
+lose.
 
 Rows: a null or empty text stays as it is. Lines of fewer than ``LEAST_CHARS``
 characters are never removed. Rows that repeat a document's id and text count as
@@ -37,7 +37,8 @@ _LAST = (1 << 63) - 1
 
 
 def comparable(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
+    uneven = line.rlike(r"\s\s|[^\S ]")
+    return F.lower(F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
 def character_runs(line: Column) -> Column:
@@ -46,7 +47,7 @@ def character_runs(line: Column) -> Column:
 
 
 def _signed(lines: DataFrame) -> DataFrame:
-    """``id``, ``size`` and ``buckets`` of each line; ``lines`` must be partitioned by ``id``."""
+    """``id``, ``size`` and ``buckets`` of each line."""
     rng = random.Random(11)
     least = []
     for _ in range(BANDS * ROWS):
@@ -63,9 +64,11 @@ def _confirmed(lines: DataFrame, similarity: float):
     """A function that keeps those pairs of lines whose full sets are similar enough."""
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        of = lambda side: lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}"))
-        runs = [character_runs(F.col(f"line_{side}")).alias(f"runs_{side}") for side in "ab"]
-        both = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", *runs).select(
+        # Few lines are in a pair, so the others are left out before sets are made and shuffled.
+        of = lambda side: lines.withColumnRenamed("id", side).join(pairs.select(side), side, "left_semi").select(
+            side, character_runs(F.col("line")).alias(f"runs_{side}")
+        )
+        both = pairs.join(of("b"), "b").join(of("a"), "a").select(
             "a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("common"), (F.size("runs_a") + F.size("runs_b")).alias("all")
         )
         return both.where(F.col("common") >= similarity * (F.col("all") - F.col("common"))).select("a", "b")
@@ -87,11 +90,12 @@ def drop_repeated_lines(
 
     doc = [F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64(text_column).alias("print")]
     lines = (
-        documents.select(*doc, F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
+        documents.select(*doc, F.split(text_column, "\n").alias("lines"))
+        .select("doc", "print", F.posexplode("lines").alias("at", "line"))
         .where(F.char_length("line") >= least_chars)
         .withColumn("line", comparable(F.col("line"))).withColumn("id", F.xxhash64("line"))
     )
-    classes = saved(lines.groupBy("id").agg(F.first("line").alias("line")), "classes")
+    classes = saved(lines.select("id", "line").distinct(), "classes")
     items = saved(_signed(classes), "items")
     elements = F.transform(character_runs(F.col("line")), lambda run: F.xxhash64(run)).alias("elements")
     sets = lambda ids: classes.join(ids, "id").select("id", "component", elements)

@@ -30,7 +30,8 @@ def _rare_elements_shared(crowd: DataFrame, similarity: float) -> DataFrame:
     and n, similar sets have v = (m + n) s / (1 + s) elements in common at least.
     So their first common one, in an order that both follow, has v - 1 more behind it.
     """
-    single = crowd.select("id", "component", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    # A plain explode would first look for empty sets, and so compute those of all items, not only of the crowd.
+    single = crowd.select("id", "component", F.size("elements").alias("size"), F.explode_outer("elements").alias("element"))
     order = Window.partitionBy("id").orderBy("n", "element")
     rare = (
         single.join(single.groupBy("element").agg(F.count("id").alias("n")), "element")
