@@ -211,13 +211,9 @@ def compat_distances(distances: DataFrame, heads: DataFrame, survivors: DataFram
 
     ``heads`` is V_0 (edge destinations) and ``survivors`` is V_k.
     """
-    has_source = heads.where(F.col("id") == F.lit(source)).select(F.col("id").alias("s"))
-    return (
-        distances.join(survivors, "id", "left_semi")
-        .withColumn("s", F.lit(source).cast("long"))
-        .join(has_source, "s", "left_semi")
-        .select("id", "distance")
-    )
+    if heads.where(F.col("id") == source).isEmpty():
+        return distances.select("id", "distance").limit(0)
+    return distances.join(survivors, "id", "left_semi").select("id", "distance")
 
 
 def edge_distances(edges: DataFrame, distances: DataFrame) -> DataFrame:
@@ -256,15 +252,16 @@ def hop_counts(edges: DataFrame, store: RoundStore, source: int = 0) -> DataFram
         else:
             state = store.load(done)
         while True:
+            # Read from the saved state, so each round is computed once.
             frontier = state.where(F.col("hops") == done).select(F.col("id").alias("src"))
+            if frontier.isEmpty():
+                return state
             reached = (
                 graph.join(frontier, "src")
                 .select(F.col("dst").alias("id"))
                 .distinct()
                 .join(state.select("id"), "id", "left_anti")
             )
-            if reached.isEmpty():
-                return state
             state = store.save(done + 1, state.unionByName(reached.withColumn("hops", F.lit(done + 1))))
             done += 1
     finally:
