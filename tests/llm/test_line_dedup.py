@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 
-from tessera.llm.line_dedup import drop_repeated_lines
+from pyspark.sql import functions as F
+
+from tessera.llm.line_dedup import comparable, drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, n_lines string"
 
@@ -27,3 +29,9 @@ def test_odd_rows(spark):
     got = sorted((str(r.doc_id), r.text, r.n_dropped) for r in drop_repeated_lines(df).where("doc_id < 9 or doc_id is null").select("doc_id", "text", "n_dropped").fillna("null").collect())
     assert got == [("2", long, 1), ("2", long, 1), ("5", "", 1), ("7", "null", 0), ("8", "", 0), ("None", "", 1)]
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_spacing_and_case_do_not_tell_lines_apart(spark):
+    lines = ["a b c", " A  b\tc ", "a\tb c\r", "\x0ba \f b c", "a b  c", "a\tB\tc"]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select(comparable(F.col("line")).alias("line"))
+    assert {r.line for r in found.collect()} == {"a b c"}
