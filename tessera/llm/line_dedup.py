@@ -1,16 +1,15 @@
 """Near-duplicate lines across documents: of each group of similar lines, one stays.
 
 Lines are compared in lower case with single spaces. Equal ones form one class,
-however often they occur. The set of a line holds short runs of its characters,
-one from every word start, and within long words one from every sixth character.
+however often they occur. The set of a line holds its runs of five characters, one
+from every position, so it serves short lines and scripts without spaces as well.
 MinHash signatures over these sets put similar lines into common buckets, the
 exact Jaccard similarity of the sets confirms candidate pairs, and components of
 confirmed pairs are the groups. The occurrence with the smallest document id and
 line number stays.
 
-All of it is DataFrame work. Signatures are grouped minima, combined before
-their shuffle, and documents are joined only with the numbers of the lines they
-lose.
+All of it is DataFrame work. Signatures are grouped minima, taken where the line
+itself is, and documents are joined only with the numbers of the lines they lose.
 
 Rows: a null or empty text stays as it is. Lines of fewer than ``LEAST_CHARS``
 characters are never removed. Rows that repeat a document's id and text count as
@@ -19,8 +18,6 @@ one document and keep the same lines. A document without an id comes last.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +26,9 @@ from tessera.session import new_workspace
 
 LEAST_CHARS = 40
 SIMILARITY = 0.8
-#: A pair at 0.8 shares no bucket with a chance of 0.0008. Unrelated lines have hardly a run in common, so few rows do.
-BANDS, ROWS = 10, 3
+#: A pair at 0.8 shares no bucket with a chance of 0.0008. Unrelated lines of one language share some runs, but hardly five minima.
+BANDS, ROWS = 18, 5
 
-_MASK = (1 << 31) - 1
 _LAST = (1 << 63) - 1
 
 
@@ -42,36 +38,35 @@ def comparable(line: Column) -> Column:
 
 
 def character_runs(line: Column) -> Column:
-    """Runs of 12 characters from every word start, and from every sixth character of a long word."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(r"(?=(.{1,12}))\S{1,6}\s*"), 1))
+    """Hashes of the distinct runs of 5 characters, one from every position; of the whole line if it is shorter."""
+    runs = F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}|\A.{1,4}\z))."), 1)
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def _signed(lines: DataFrame) -> DataFrame:
     """``id``, ``size`` and ``buckets`` of each line."""
-    rng = random.Random(11)
-    least = []
-    for _ in range(BANDS * ROWS):
-        # a universal hash function: a x + b modulo a power of two, with odd a
-        a, b = rng.randrange(1, _MASK, 2), rng.randrange(_MASK)
-        least.append(F.min((F.col("x") * a + b).bitwiseAND(_MASK)).alias(f"m{len(least)}"))
-    runs = lines.select("id", F.explode(character_runs(F.col("line"))).alias("run"))
-    hashed = runs.select("id", F.xxhash64("run").bitwiseAND(_MASK).alias("x"))
+    # Dealt out by id first, the runs of a line are grouped in place: its text is shorter than its minima.
+    runs = lines.repartition("id").select("id", F.explode(character_runs(F.col("line"))).alias("run"))
+    least = [F.min(F.xxhash64("run", F.lit(k))).alias(f"m{k}") for k in range(BANDS * ROWS)]
     keys = [F.xxhash64(F.lit(k), *[f"m{k * ROWS + r}" for r in range(ROWS)]) for k in range(BANDS)]
-    return hashed.groupBy("id").agg(F.count("x").alias("size"), *least).select("id", "size", F.array(*keys).alias("buckets"))
+    return runs.groupBy("id").agg(F.count("run").alias("size"), *least).select("id", "size", F.array(*keys).alias("buckets"))
 
 
 def _confirmed(lines: DataFrame, similarity: float):
     """A function that keeps those pairs of lines whose full sets are similar enough."""
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        # Few lines are in a pair, so the others are left out before sets are made and shuffled.
-        of = lambda side: lines.withColumnRenamed("id", side).join(pairs.select(side), side, "left_semi").select(
-            side, character_runs(F.col("line")).alias(f"runs_{side}")
+        # Few lines are in a pair, so the others are left out before the shuffle. Sets are larger than lines and made after it.
+        of = lambda side: lines.join(pairs.select(F.col(side).alias("id")), "id", "left_semi").select(
+            F.col("id").alias(side), F.col("line").alias(f"line_{side}")
         )
         both = pairs.join(of("b"), "b").join(of("a"), "a").select(
+            "a", "b", character_runs(F.col("line_a")).alias("runs_a"), character_runs(F.col("line_b")).alias("runs_b")
+        )
+        counted = both.select(
             "a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("common"), (F.size("runs_a") + F.size("runs_b")).alias("all")
         )
-        return both.where(F.col("common") >= similarity * (F.col("all") - F.col("common"))).select("a", "b")
+        return counted.where(F.col("common") >= similarity * (F.col("all") - F.col("common"))).select("a", "b")
 
     return confirm
 
@@ -97,8 +92,7 @@ def drop_repeated_lines(
     )
     classes = saved(lines.select("id", "line").distinct(), "classes")
     items = saved(_signed(classes), "items")
-    elements = F.transform(character_runs(F.col("line")), lambda run: F.xxhash64(run)).alias("elements")
-    sets = lambda ids: classes.join(ids, "id").select("id", "component", elements)
+    sets = lambda ids: classes.join(ids, "id").select("id", "component", character_runs(F.col("line")).alias("elements"))
     groups = similar_groups(items, _confirmed(classes, similarity), sets, similarity)
 
     places = saved(lines.select("id", "doc", "print", "at"), "places")

@@ -84,7 +84,8 @@ def similar_groups(
     links = saved(confirm(first).select("a", "b"), "links")
     found = connected(links, "a", "b")
 
-    labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # A bucket of two has been compared in full.
+    labelled = members.where("members > 2").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     crowd = saved(labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "crowd")
     rest = saved(_rare_elements_shared(elements(crowd), similarity), "rest")

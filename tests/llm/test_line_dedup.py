@@ -35,3 +35,11 @@ def test_spacing_and_case_do_not_tell_lines_apart(spark):
     lines = ["a b c", " A  b\tc ", "a\tb c\r", "\x0ba \f b c", "a b  c", "a\tB\tc"]
     found = spark.createDataFrame([(line,) for line in lines], "line string").select(comparable(F.col("line")).alias("line"))
     assert {r.line for r in found.collect()} == {"a b c"}
+
+
+def test_small_edits_in_short_lines_and_in_text_without_spaces(spark):
+    notice = "the town library will be closed on monday for repairs"
+    japanese = "図書館の開館時間は平日の午前九時から午後八時までで土曜日と日曜日は午後五時に閉まりますのでご来館の際はお気をつけください"
+    rows = [(1, notice), (2, notice[:-1]), (3, japanese), (4, "※" + japanese)]
+    got = drop_repeated_lines(spark.createDataFrame([(*r, None) for r in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.n_dropped for r in got} == {1: 0, 2: 1, 3: 0, 4: 1}
