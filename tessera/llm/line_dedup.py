@@ -11,9 +11,9 @@ line number stays.
 All of it is DataFrame work. Signatures are grouped minima, taken where the line
 itself is, and documents are joined only with the numbers of the lines they lose.
 
-Rows: a null or empty text stays as it is. Lines of fewer than ``LEAST_CHARS``
-characters are never removed. Rows that repeat a document's id and text count as
-one document and keep the same lines. A document without an id comes last.
+Rows: a null or empty text stays as it is, and so do lines of white space alone.
+Rows that repeat a document's id and text count as one document and keep the same
+lines. A document without an id comes last.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tessera.llm.similar import similar_groups
 from tessera.session import new_workspace
 
-LEAST_CHARS = 40
 SIMILARITY = 0.8
 #: A pair at 0.8 shares no bucket with a chance of 0.0008. Unrelated lines of one language share some runs, but hardly five minima.
 BANDS, ROWS = 18, 5
@@ -72,8 +71,7 @@ def _confirmed(lines: DataFrame, similarity: float):
 
 
 def drop_repeated_lines(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY,
-    least_chars: int = LEAST_CHARS,
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """``documents`` with ``text`` freed of near-duplicate lines, and ``n_lines`` and ``n_dropped`` added."""
     spark = documents.sparkSession
@@ -87,8 +85,7 @@ def drop_repeated_lines(
     lines = (
         documents.select(*doc, F.split(text_column, "\n").alias("lines"))
         .select("doc", "print", F.posexplode("lines").alias("at", "line"))
-        .where(F.char_length("line") >= least_chars)
-        .withColumn("line", comparable(F.col("line"))).withColumn("id", F.xxhash64("line"))
+        .withColumn("line", comparable(F.col("line"))).where("line <> ''").withColumn("id", F.xxhash64("line"))
     )
     classes = saved(lines.select("id", "line").distinct(), "classes")
     items = saved(_signed(classes), "items")

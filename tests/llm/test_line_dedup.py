@@ -19,7 +19,7 @@ def test_one_line_of_each_group_stays(spark):
     got = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()}
     assert got[0].text == rows[0][1] and (got[0].n_lines, got[0].n_dropped) == (3, 0)
     for k in range(1, 30):
-        assert got[k].text == f"{lone[k]}\nshort line" and got[k].n_dropped == 1
+        assert got[k].text == lone[k] and got[k].n_dropped == 2
 
 
 def test_odd_rows(spark):
@@ -43,3 +43,9 @@ def test_small_edits_in_short_lines_and_in_text_without_spaces(spark):
     rows = [(1, notice), (2, notice[:-1]), (3, japanese), (4, "※" + japanese)]
     got = drop_repeated_lines(spark.createDataFrame([(*r, None) for r in rows], SCHEMA)).collect()
     assert {r.doc_id: r.n_dropped for r in got} == {1: 0, 2: 1, 3: 0, 4: 1}
+
+
+def test_short_lines_are_compared_and_blank_ones_stay(spark):
+    rows = [(1, "Menu\n\nok\n \nunlike"), (2, "menu\n\nOK\n \nother"), (3, "men\n\t\nok!")]
+    got = drop_repeated_lines(spark.createDataFrame([(*r, None) for r in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "\n \nother", 3: rows[2][1]}
