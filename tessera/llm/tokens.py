@@ -15,7 +15,7 @@ from itertools import chain, filterfalse
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Parts remembered in one task process; about 200 bytes each.
+#: Parts remembered from one call to the next, about 200 bytes each. A call with more different parts holds all of its own.
 REMEMBERED = 1_000_000
 
 #: Ids are unsigned, little-endian, 32 bits wide.
@@ -43,8 +43,6 @@ class Encoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of ``parts``. Words made of letters are encoded as one text and split at word ends."""
-        if len(self.known) + len(parts) > REMEMBERED:
-            self.known.clear()
         words = [p for p in parts if p.isalpha()]
         ids = np.frombuffer(self._ids([" ".join(words)])[0], ID)
         ends = np.flatnonzero(self.closes[ids]) + 1
@@ -58,11 +56,11 @@ class Encoder:
         """The ids of each text, as bytes."""
         parts = [t.replace("\n", " ").split(" ") for t in texts]
         missing = set(filterfalse(self.known.__contains__, chain.from_iterable(parts)))
+        if len(self.known) + len(missing) > REMEMBERED:
+            self.known.clear()
+            missing = set(chain.from_iterable(parts))
         if missing:
-            size = len(self.known)
             self._learn(missing)
-            if len(self.known) < size + len(missing):  # it has forgotten the others
-                self._learn(set(chain.from_iterable(parts)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tessera.llm import packing, token_files, warc
+from tessera.llm import packing, token_files, tokens, warc
 from tessera.llm.tokens import Encoder, read_tokenizer
 
 NAME = "word_bpe_49k.json"
@@ -27,6 +27,14 @@ def test_ids_equal_those_of_whole_texts():
     assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(read_tokenizer(NAME)).encode(texts)] == [x.ids for x in plain]
 
 
+def test_a_text_with_more_parts_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    texts = ["one two three", "three " + " ".join(map(str, range(200))), "two three four"]
+    encoder = Encoder(read_tokenizer(NAME))
+    plain = Tokenizer.from_str(read_tokenizer(NAME)).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(encoder.encode([t])[0], "<u4").tolist() for t in texts] == [x.ids for x in plain]
+
+
 def test_warc_round_trip(spark, scratch):
     pages = [(k, f"http://h/{k} x\r\n", ("é<p>\r\n\r\nWARC/1.1\r\n" * (k * 40)) + str(k)) for k in range(12)]
     pages += [(50, None, None), (51, "u", ""), (52, "u", pages[3][2]), (None, "u", pages[3][2]), (3, "again", pages[3][2]), (60, "u", "y" * 400_000)]
