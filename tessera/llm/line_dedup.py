@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.near_duplicates import banding
 from tessera.llm.similar import similar_groups
 from tessera.session import new_workspace
 
 SIMILARITY = 0.8
-#: A pair at 0.8 shares no bucket with a chance of 0.0008. Unrelated lines of one language share some runs, but hardly five minima.
-BANDS, ROWS = 18, 5
+#: The chance that a pair of lines just similar enough shares no bucket.
+MISSED = 0.001
 
 _LAST = (1 << 63) - 1
 
@@ -42,12 +43,14 @@ def character_runs(line: Column) -> Column:
     return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
-def _signed(lines: DataFrame) -> DataFrame:
+def _signed(lines: DataFrame, similarity: float) -> DataFrame:
     """``id``, ``size`` and ``buckets`` of each line."""
+    # Bands for 0.8 find more similar pairs too, with fewer minima than bands of their own.
+    bands, rows = banding(min(similarity, SIMILARITY), MISSED)
     # Dealt out by id first, the runs of a line are grouped in place: its text is shorter than its minima.
     runs = lines.repartition("id").select("id", F.explode(character_runs(F.col("line"))).alias("run"))
-    least = [F.min(F.xxhash64("run", F.lit(k))).alias(f"m{k}") for k in range(BANDS * ROWS)]
-    keys = [F.xxhash64(F.lit(k), *[f"m{k * ROWS + r}" for r in range(ROWS)]) for k in range(BANDS)]
+    least = [F.min(F.xxhash64("run", F.lit(k))).alias(f"m{k}") for k in range(bands * rows)]
+    keys = [F.xxhash64(F.lit(k), *[f"m{k * rows + r}" for r in range(rows)]) for k in range(bands)]
     return runs.groupBy("id").agg(F.count("run").alias("size"), *least).select("id", "size", F.array(*keys).alias("buckets"))
 
 
@@ -88,7 +91,7 @@ def drop_repeated_lines(
         .withColumn("line", comparable(F.col("line"))).where("line <> ''").withColumn("id", F.xxhash64("line"))
     )
     classes = saved(lines.select("id", "line").distinct(), "classes")
-    items = saved(_signed(classes), "items")
+    items = saved(_signed(classes, similarity), "items")
     sets = lambda ids: classes.join(ids, "id").select("id", "component", character_runs(F.col("line")).alias("elements"))
     groups = similar_groups(items, _confirmed(classes, similarity), sets, similarity)
 

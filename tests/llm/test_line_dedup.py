@@ -49,3 +49,12 @@ def test_short_lines_are_compared_and_blank_ones_stay(spark):
     rows = [(1, "Menu\n\nok\n \nunlike"), (2, "menu\n\nOK\n \nother"), (3, "men\n\t\nok!")]
     got = drop_repeated_lines(spark.createDataFrame([(*r, None) for r in rows], SCHEMA)).collect()
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "\n \nother", 3: rows[2][1]}
+
+
+def test_a_lower_similarity_finds_its_pairs(spark):
+    rng = random.Random(9)
+    some = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    starts = [some(60) for _ in range(15)]
+    rows = [(k, starts[k % 15] + some(22), None) for k in range(30)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA), similarity=0.5).collect()
+    assert {r.doc_id for r in got if r.n_dropped} == set(range(15, 30))
