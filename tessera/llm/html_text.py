@@ -33,10 +33,12 @@ from tessera.llm.words import blocks
 #: Elements that run on within a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split()
 )
 #: Elements without text of the page.
-SKIPPED = frozenset("script style noscript template svg math iframe object select textarea canvas audio video title".split())
+SKIPPED = frozenset("script style noscript template svg iframe object select textarea canvas audio video title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same group ends, up to the element that holds the group.
 SIBLINGS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),

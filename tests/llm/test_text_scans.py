@@ -96,3 +96,8 @@ def test_main_text_of_pages(spark):
     text = "A & B\n\nOne two three\n\nCafé <x> " + " ".join(["word"] * 50)
     assert got[:4] == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0)] and len(got) == 6
     assert html_text.extract_text(df.limit(0), weights).count() == 0
+
+
+def test_formulas_stay_in_their_sentence():
+    page = html_text.Page("<p>So <math><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow></math> holds.</p>")
+    assert ["".join(parts) for _, parts in page.texts] == ["So a=b2 holds."]
