@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import near_duplicates as near
-from tessera.llm import decontamination, html_text, license_scan, line_dedup, packing, quality_rules, token_files, url_filter, warc
+from tessera.llm import decontamination, html_text, license_scan, line_dedup, mixing, packing, phrases, quality_rules, token_files, url_filter, warc
 from tessera.llm.tokens import read_tokenizer
 from tessera.session import new_workspace, read_table
 
@@ -92,3 +92,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with one line left of each group of near-duplicate lines."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def tightest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language whose words hold together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again as the corpus, sources weighing 3, 1 and 2 in turn."""
+    mix = mixing.mix_sources(read_table(spark, folder, "documents"), (3, 1, 2))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
