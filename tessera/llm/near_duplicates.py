@@ -28,6 +28,8 @@ from tessera.session import new_workspace
 _PROFILE = "id long, size long, print_a long, print_b long, buckets array<long>"
 #: Rows compared with one copy of a hub's text.
 _PER_COPY = 2000
+#: As many ids, 16 bytes each, are sent to all executors to pick their texts out before a shuffle.
+_SENT_IDS = 2_000_000
 
 
 def banding(similarity: float, missed: float = 1e-4) -> tuple[int, int]:
@@ -99,20 +101,27 @@ def _elements(width: int):
     return run
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is in ``ids``; where these are few, no other text is shuffled for it."""
+    wanted = ids.select("id").distinct()
+    return texts.join(F.broadcast(wanted) if wanted.count() <= _SENT_IDS else wanted, "id", "left_semi")
+
+
 def _confirmed(texts: DataFrame, width: int, percent: int):
     """A function that keeps those pairs whose full shingle sets are similar enough."""
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        own = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
         # A hub's text goes to as many places as its pairs fill.
         copies = pairs.groupBy("a").agg(F.ceil(F.count("b") / _PER_COPY).cast("int").alias("copies"))
         hubs = (
-            texts.join(copies, F.col("id") == F.col("a"))
+            own.join(copies, F.col("id") == F.col("a"))
             .select("a", F.col("text").alias("text_a"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
         )
         others = (
             pairs.join(copies, "a")
             .select("a", "b", F.pmod(F.xxhash64("b"), "copies").cast("int").alias("copy"))
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(own.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         )
         both = hubs.join(others, ["a", "copy"]).select("a", "b", "text_a", "text_b")
         return both.mapInArrow(_similar_texts(width, percent), "a long, b long").distinct()
@@ -143,7 +152,7 @@ def near_duplicates(
     groups = similar_groups(
         items.select("id", "size", "buckets"),
         _confirmed(texts, width, percent),
-        lambda ids: texts.join(ids, "id").mapInArrow(_elements(width), "id long, component long, elements array<long>"),
+        lambda ids: _texts_of(texts, ids).join(ids, "id").mapInArrow(_elements(width), "id long, component long, elements array<long>"),
         percent / 100,
     )
     labels = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(

@@ -22,22 +22,31 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected
 from tessera.session import new_workspace
 
+#: Groups in which elements are counted together; the table of them takes a byte for each.
+_GROUPS = 1 << 16
+
 
 def _rare_elements_shared(crowd: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of different components whose sets can be similar enough.
 
-    ``crowd`` has ``id``, ``component`` and ``elements``, an array. With sizes m
-    and n, similar sets have v = (m + n) s / (1 + s) elements in common at least.
+    ``crowd`` has ``id``, ``component`` and ``elements``, an array of hashes. With sizes
+    m and n, similar sets have v = (m + n) s / (1 + s) elements in common at least.
     So their first common one, in an order that both follow, has v - 1 more behind it.
+
+    The order puts rare elements first. How rare they are is told by counts of groups
+    of elements, ``_GROUPS`` in all, so each set finds its few first elements in its own row.
     """
+    group = lambda element: F.pmod(element, F.lit(_GROUPS)).cast("int")
     # A plain explode would first look for empty sets, and so compute those of all items, not only of the crowd.
-    single = crowd.select("id", "component", F.size("elements").alias("size"), F.explode_outer("elements").alias("element"))
-    order = Window.partitionBy("id").orderBy("n", "element")
-    rare = (
-        single.join(single.groupBy("element").agg(F.count("id").alias("n")), "element")
-        .withColumn("left", F.col("size") + 1 - F.row_number().over(order))
-        .where((F.col("n") > 1) & (F.col("left") >= similarity * F.col("size")))
-        .drop("n")
+    single = crowd.select(F.explode_outer("elements").alias("element"))
+    common = bytearray(_GROUPS)
+    for row in single.groupBy(group(F.col("element")).alias("group")).count().where("group is not null").collect():
+        common[row["group"]] = min(4 * row["count"].bit_length() + (row["count"] >> max(row["count"].bit_length() - 3, 0)) % 4, 255)
+    table = F.lit(bytes(common))
+    ranked = F.array_sort(F.transform("elements", lambda x: F.struct(F.substring(table, group(x) + 1, F.lit(1)).alias("common"), x.alias("element"))))
+    first = F.slice(ranked, F.lit(1), F.size("elements") - F.ceil(similarity * F.size("elements") - 1e-6).cast("int") + 1)
+    rare = crowd.where(F.size("elements") > 0).select("id", "component", F.size("elements").alias("size"), F.posexplode(first).alias("at", "first")).select(
+        "id", "component", "size", F.col("first.element").alias("element"), (F.col("size") - F.col("at")).alias("left")
     )
     a, b = rare.alias("a"), rare.alias("b")
     least = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
