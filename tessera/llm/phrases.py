@@ -79,7 +79,10 @@ def _windows(longest: int):
                     later = pa.concat_arrays([words.slice(start + step, n), pa.nulls(size - n, pa.large_string())])
                     window.append(pc.if_else(pa.array(follows), later, none))
                 counted = pc.binary_join_element_wise(*window, none).value_counts()
-                yield pa.RecordBatch.from_arrays([counted.field("values").cast(pa.string()), counted.field("counts")], ["key", "n"])
+                keys = counted.field("values").cast(pa.string())
+                # Neighbours in this order share most of their bytes, so they compress well on their way to the sort.
+                order = pc.sort_indices(keys)
+                yield pa.RecordBatch.from_arrays([keys.take(order), counted.field("counts").take(order)], ["key", "n"])
 
     return run
 
