@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.formatting import cell_tuple_line
 from tessera.operators import matrix as mx
+from tessera.operators.solve import column_weights
 from tessera.session import new_workspace, read_table
 from tessera.sources import readers, tables, writers
 
@@ -177,6 +178,18 @@ def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return mx.gram(m)
 
 
+def similar_matrix_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten columns of the left operand most similar to each of its columns."""
+    m, _ = load_operands(spark, folder)
+    return mx.similar_columns(m)
+
+
+def least_squares_column_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """A weight per column of the left operand, so that the weighted sum of every row comes as close to 1 as possible."""
+    m, _ = load_operands(spark, folder)
+    return column_weights(m)
+
+
 def matrix_shape_stats(spark: SparkSession, folder: str) -> DataFrame:
     return mx.shape_stats(read_table(spark, folder, "matrix_entries"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.operators.skew import heavy_keys, partition_share, salted_join
+from tessera.operators.skew import partition_share, salted_join
 from tessera.schemas import require_columns
 
 
@@ -149,15 +149,29 @@ def top_cells(cells: DataFrame, k: int = 100) -> DataFrame:
 
 def gram(m: DataFrame) -> DataFrame:
     """Mᵀ·M as ``(a, b, v)``: for columns a and b, the sum over shared rows of M(i,a)·M(i,b)."""
-    hot_rows = heavy_keys(m, "i")
-    summed = sum_cells(m)
-    left = summed.select("i", F.col("j").alias("a"), F.col("v").alias("va"))
-    right = summed.select("i", F.col("j").alias("b"), F.col("v").alias("vb"))
-    return (
-        salted_join(left, right, "i", hot_rows, hot_rows, ["a"], ["b"])
-        .groupBy("a", "b")
-        .agg((F.sum(F.col("va") * F.col("vb")) + F.lit(0.0)).alias("v"))
-    )
+    turned = m.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+    return multiply(turned, m).select(F.col("i").alias("a"), F.col("j").alias("b"), "v")
+
+
+def similar_columns(m: DataFrame, most: int = 10) -> DataFrame:
+    """For each column its ``most`` nearest by cosine: ``(j, rank, similar_j, cosine)``, ties by smaller column.
+
+    Values at one place add up, and null ones don't count. Cosines are rounded to 9
+    decimals and must be above 0. Only columns that meet in a row are compared, each
+    pair once; a row that makes very many pairs is split over tasks.
+    """
+    cells = sum_cells(m.where(F.col("v").isNotNull())).where("v <> 0")
+    lengths = cells.groupBy("j").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
+    turned = cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+    terms = partial_products(turned, cells).where("i < j")
+    dots = terms.groupBy(F.col("i").alias("a"), F.col("j").alias("b")).agg(F.sum("v").alias("dot")).where("dot > 0")
+    length = lambda of: lengths.select(F.col("j").alias(of), F.col("length").alias(f"length_{of}"))
+    cosine = F.round(F.col("dot") / (F.col("length_a") * F.col("length_b")), 9).alias("cosine")
+    pairs = dots.join(length("a"), "a").join(length("b"), "b").select("a", "b", cosine).where("cosine > 0")
+    ways = F.array(F.struct(F.col("a").alias("j"), F.col("b").alias("similar_j")), F.struct(F.col("b").alias("j"), F.col("a").alias("similar_j")))
+    order = Window.partitionBy("j").orderBy(F.desc("cosine"), "similar_j")
+    ranked = pairs.select(F.inline(ways), "cosine").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= most).select("j", "rank", "similar_j", "cosine")
 
 
 def shape_stats(entries: DataFrame) -> DataFrame:

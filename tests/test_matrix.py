@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ PRODUCT_SMALL = {(0, 0): 7, (0, 1): -43, (0, 2): 1, (1, 0): 45, (1, 1): -9, (1,
 
 
 def frame(spark, triples):
-    return spark.createDataFrame([(int(i), int(j), float(v)) for i, j, v in triples], "i long, j long, v double")
+    return spark.createDataFrame([(int(i), int(j), None if v is None else float(v)) for i, j, v in triples], "i long, j long, v double")
 
 
 def test_small_product_keeps_zero_cell(spark):
@@ -156,7 +160,11 @@ def test_hot_indices_of_stored_operands_are_split(spark, data_dir):
         hot_m, hot_n = mx.hot_shared_indices(*load_operands(spark, f"{data_dir}/sf0.1"))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert 0 in hot_m | hot_n and all(pieces > 1 for pieces in (hot_m | hot_n).values())
+    entries = pq.read_table(f"{data_dir}/sf0.1/matrix_entries.parquet", columns=["matrix", "i", "j", "v"]).to_pylist()
+    left = Counter(e["j"] for e in entries if e["matrix"] == "M" and e["v"] is not None)
+    right = Counter(e["i"] for e in entries if e["matrix"] == "N" and e["v"] is not None)
+    terms = {s: left[s] * right[s] for s in left}
+    assert hot_m | hot_n == {s: math.ceil(200 * n / sum(terms.values())) for s, n in terms.items() if 200 * n > sum(terms.values())}
 
 
 def test_null_values_give_no_cells(spark):
