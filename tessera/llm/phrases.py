@@ -83,6 +83,9 @@ def _windows(longest: int):
                 # Neighbours in this order share most of their bytes, so they compress well on their way to the sort.
                 order = pc.sort_indices(keys)
                 yield pa.RecordBatch.from_arrays([keys.take(order), counted.field("counts").take(order)], ["key", "n"])
+            # A language alone stands for all its words.
+            words_of = pa.table({"key": batch["tag"], "n": np.diff(at)}).group_by("key").aggregate([("n", "sum")])
+            yield from words_of.rename_columns({"n_sum": "n"}).select(["key", "n"]).combine_chunks().to_batches()
 
     return run
 
@@ -107,7 +110,8 @@ def _phrases(least: int, longest: int):
                 codes[has, k] = flat[ends[has] + k]
             new = np.logical_or.accumulate(codes[1:] != codes[:-1], axis=1)
             n = batch["n"].to_numpy()
-            keys, counts = [], []
+            alone = np.flatnonzero(codes[:, 0] < 0)
+            keys, counts = batch["key"].take(pa.array(alone)).to_pylist(), [n[alone]]
             for k in range(longest):
                 starts = np.concatenate(([0], np.flatnonzero(new[:, k]) + 1))
                 sums = np.add.reduceat(n, starts)
@@ -196,10 +200,12 @@ def collocations(
     texts = documents.select(
         F.concat(F.url_encode(F.coalesce(F.col(lang_column), F.lit(UNKNOWN))), F.lit("\n")).alias("tag"), F.col(text_column).alias("text")
     )
-    windows = saved(texts.mapInArrow(_windows(longest), _COUNTS), "windows")
-    totals = windows.groupBy(F.substring_index("key", "\n", 1).alias("tag")).agg(F.sum("n").alias("n"))
-    found = _sorted_stream(windows).mapInArrow(_phrases(least, longest), _COUNTS)
-    counts = saved(found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "counts")
+    # Windows take more room than the texts, so they are made again for the choice of ranges rather than stored.
+    found = _sorted_stream(texts.mapInArrow(_windows(longest), _COUNTS)).mapInArrow(_phrases(least, longest), _COUNTS)
+    frequent = saved(found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "counts")
+    language = F.col("key").endswith("\n")
+    totals = frequent.where(language).select(F.substring_index("key", "\n", 1).alias("tag"), "n")
+    counts = frequent.where(~language)
 
     def parts(stream: DataFrame, name: str) -> DataFrame:
         rows = saved(_sorted_stream(stream).mapInArrow(_parts, _PARTS), name)
