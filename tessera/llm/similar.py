@@ -37,13 +37,12 @@ def _rare_elements_shared(crowd: DataFrame, similarity: float) -> DataFrame:
     of elements, ``_GROUPS`` in all, so each set finds its few first elements in its own row.
     """
     group = lambda element: F.pmod(element, F.lit(_GROUPS)).cast("int")
-    # A plain explode would first look for empty sets, and so compute those of all items, not only of the crowd.
-    single = crowd.select(F.explode_outer("elements").alias("element"))
+    single = crowd.select(F.explode("elements").alias("element"))
     common = bytearray(_GROUPS)
-    for row in single.groupBy(group(F.col("element")).alias("group")).count().where("group is not null").collect():
+    for row in single.groupBy(group(F.col("element")).alias("group")).count().collect():
         common[row["group"]] = min(4 * row["count"].bit_length() + (row["count"] >> max(row["count"].bit_length() - 3, 0)) % 4, 255)
     table = F.lit(bytes(common))
-    ranked = F.array_sort(F.transform("elements", lambda x: F.struct(F.substring(table, group(x) + 1, F.lit(1)).alias("common"), x.alias("element"))))
+    ranked = F.sort_array(F.transform("elements", lambda x: F.struct(F.substring(table, group(x) + 1, F.lit(1)).alias("common"), x.alias("element"))))
     first = F.slice(ranked, F.lit(1), F.size("elements") - F.ceil(similarity * F.size("elements") - 1e-6).cast("int") + 1)
     rare = crowd.where(F.size("elements") > 0).select("id", "component", F.size("elements").alias("size"), F.posexplode(first).alias("at", "first")).select(
         "id", "component", "size", F.col("first.element").alias("element"), (F.col("size") - F.col("at")).alias("left")
@@ -97,6 +96,6 @@ def similar_groups(
     labelled = members.where("members > 2").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     crowd = saved(labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "crowd")
-    rest = saved(_rare_elements_shared(elements(crowd), similarity), "rest")
+    rest = saved(_rare_elements_shared(saved(elements(crowd), "sets"), similarity), "rest")
     more = saved(confirm(rest).select("a", "b"), "more")
     return found if more.isEmpty() else connected(links.unionByName(more), "a", "b")
