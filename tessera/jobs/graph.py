@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import components as cc
 from tessera.operators import connectivity
 from tessera.plans.rounds import RoundStore
+from tessera.plans.steps import Steps
 from tessera.session import new_workspace, read_table
 from tessera.sources import writers
 
@@ -168,7 +169,8 @@ def run_snapshots(
     A stopped run restarts from the newest complete snapshot in ``state_dir``.
     """
     store = RoundStore(spark, state_dir)
-    widen = cc.with_neighbors(cc.merged_adjacency(adj))
+    merged = Steps(spark, "neighbours").save(cc.merged_adjacency(adj))  # grouped once for all rounds
+    widen = cc.with_neighbors(merged)
     state = cc.propagate(adj, store, rounds=rounds, stop_after=stop_after, extra_state=widen)
     return state.select("id", "component", "neighbors")
 

@@ -187,23 +187,26 @@ def reach_sets(edges: DataFrame, store: RoundStore, steps: int = 4) -> DataFrame
     destinations only and drops every vertex none of whose predecessors
     survived the previous round.
     """
-    graph = clean_edges(edges).select("src", "dst")
-    done = store.latest_round()
-    if done is None:
-        current = store.save(0, graph.select(F.col("dst").alias("id")).distinct())
-        done = 0
-    else:
-        current = store.load(done)
-    while done < steps:
-        nxt = (
-            graph.join(current.select(F.col("id").alias("src")), "src", "left_semi")
-            .select(F.col("dst").alias("id"))
-            .distinct()
-        )
-        current = store.save(done + 1, nxt)
-        done += 1
-    store.flush()
-    return current
+    graph = clean_edges(edges).select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        done = store.latest_round()
+        if done is None:
+            current = store.save(0, graph.select(F.col("dst").alias("id")).distinct())
+            done = 0
+        else:
+            current = store.load(done)
+        while done < steps:
+            nxt = (
+                graph.join(current.select(F.col("id").alias("src")), "src", "left_semi")
+                .select(F.col("dst").alias("id"))
+                .distinct()
+            )
+            current = store.save(done + 1, nxt)
+            done += 1
+        return current
+    finally:
+        store.flush()
+        graph.unpersist()
 
 
 def compat_distances(distances: DataFrame, heads: DataFrame, survivors: DataFrame, source: int = 0) -> DataFrame:

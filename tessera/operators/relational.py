@@ -37,7 +37,8 @@ def employee_department_untyped(employees: DataFrame, departments: DataFrame) ->
     """Join raw text records on their dno text, byte for byte; keeps the address."""
     e = employees.select(F.col("f1").alias("ename"), F.col("f2").alias("dno"), F.col("f3").alias("address"))
     d = departments.select(F.col("f1").alias("dname"), F.col("f2").alias("dno"))
-    return e.join(d, "dno").select("ename", "dname", "address")
+    hot = heavy_keys(e, "dno")
+    return salted_join(e, d, "dno", hot, {}, ["ename", "address"], ["dname"]).select("ename", "dname", "address")
 
 
 def line_of(df: DataFrame, columns: Sequence[str], sep: str = " ") -> DataFrame:

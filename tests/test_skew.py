@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from tessera.operators.relational import employee_department_untyped
 from tessera.operators.skew import heavy_keys, salted_join
 
 
@@ -32,3 +33,13 @@ def test_salted_join_equals_plain_join(spark):
     for hl, hr in ((hot_left, {}), ({}, hot_right), (hot_left, hot_right), ({0: 7, 5: 3}, {0: 4, 5: 9})):
         salted = bag(salted_join(left, right, "k", hl, hr, ["a"], ["b"]).select("k", "a", "b"))
         assert salted == plain
+
+
+def test_untyped_join_with_most_staff_in_one_department(spark):
+    staff = [(f"n{k}", "7" if k % 10 else str(k), f"a{k % 3}") for k in range(2000)] + [("x", None, None)]
+    e = spark.createDataFrame(staff, "f1 string, f2 string, f3 string")
+    d = spark.createDataFrame([("seven", "7"), ("old seven", "7"), ("ten", "10"), ("padded", " 7"), ("none", None)], "f1 string, f2 string")
+    found = employee_department_untyped(e, d)
+    assert heavy_keys(e, "f2") and "_salt" in found._jdf.queryExecution().toString()
+    names = {"7": ("seven", "old seven"), "10": ("ten",)}
+    assert sorted(map(tuple, found.collect())) == sorted((n, name, a) for n, dno, a in staff for name in names.get(dno, ()))
