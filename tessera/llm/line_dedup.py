@@ -8,8 +8,8 @@ exact Jaccard similarity of the sets confirms candidate pairs, and components of
 confirmed pairs are the groups. The occurrence with the smallest document id and
 line number stays.
 
-All of it is DataFrame work. Signatures are grouped minima, taken where the line
-itself is, and documents are joined only with the numbers of the lines they lose.
+Signatures and exact comparisons run over Arrow batches, the rest is DataFrame work.
+Documents are joined only with the numbers of the lines they lose.
 
 Rows: a null or empty text stays as it is, and so do lines of white space alone.
 Rows that repeat a document's id and text count as one document and keep the same
@@ -18,11 +18,14 @@ lines. A document without an id comes last.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.near_duplicates import banding
+from tessera.llm.minhash import PROFILE, banding, confirmed, elements_of, profiles
 from tessera.llm.similar import similar_groups
+from tessera.llm.words import shingles
 from tessera.session import new_workspace
 
 SIMILARITY = 0.8
@@ -37,40 +40,13 @@ def comparable(line: Column) -> Column:
     return F.lower(F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
-def character_runs(line: Column) -> Column:
-    """Hashes of the distinct runs of 5 characters, one from every position; of the whole line if it is shorter."""
-    runs = F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}|\A.{1,4}\z))."), 1)
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
-
-
-def _signed(lines: DataFrame, similarity: float) -> DataFrame:
-    """``id``, ``size`` and ``buckets`` of each line."""
-    # Bands for 0.8 find more similar pairs too, with fewer minima than bands of their own.
-    bands, rows = banding(min(similarity, SIMILARITY), MISSED)
-    # Dealt out by id first, the runs of a line are grouped in place: its text is shorter than its minima.
-    runs = lines.repartition("id").select("id", F.explode(character_runs(F.col("line"))).alias("run"))
-    least = [F.min(F.xxhash64("run", F.lit(k))).alias(f"m{k}") for k in range(bands * rows)]
-    keys = [F.xxhash64(F.lit(k), *[f"m{k * rows + r}" for r in range(rows)]) for k in range(bands)]
-    return runs.groupBy("id").agg(F.count("run").alias("size"), *least).select("id", "size", F.array(*keys).alias("buckets"))
-
-
-def _confirmed(lines: DataFrame, similarity: float):
-    """A function that keeps those pairs of lines whose full sets are similar enough."""
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        # Few lines are in a pair, so the others are left out before the shuffle. Sets are larger than lines and made after it.
-        of = lambda side: lines.join(pairs.select(F.col(side).alias("id")), "id", "left_semi").select(
-            F.col("id").alias(side), F.col("line").alias(f"line_{side}")
-        )
-        both = pairs.join(of("b"), "b").join(of("a"), "a").select(
-            "a", "b", character_runs(F.col("line_a")).alias("runs_a"), character_runs(F.col("line_b")).alias("runs_b")
-        )
-        counted = both.select(
-            "a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("common"), (F.size("runs_a") + F.size("runs_b")).alias("all")
-        )
-        return counted.where(F.col("common") >= similarity * (F.col("all") - F.col("common"))).select("a", "b")
-
-    return confirm
+def character_runs(lines: pa.Array) -> list[np.ndarray]:
+    """Sorted hashes of each line's distinct runs of 5 characters, one from every position; of the whole line if it is shorter."""
+    texts = lines.to_pylist()
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    ends = np.cumsum([0, *map(len, texts)])
+    runs = shingles(points, 5)
+    return [np.unique(runs[i : j - 4] if j - i >= 5 else shingles(points[i:j], 5)) for i, j in zip(ends, ends[1:])]
 
 
 def drop_repeated_lines(
@@ -91,9 +67,13 @@ def drop_repeated_lines(
         .withColumn("line", comparable(F.col("line"))).where("line <> ''").withColumn("id", F.xxhash64("line"))
     )
     classes = saved(lines.select("id", "line").distinct(), "classes")
-    items = saved(_signed(classes, similarity), "items")
-    sets = lambda ids: classes.join(ids, "id").select("id", "component", character_runs(F.col("line")).alias("elements"))
-    groups = similar_groups(items, _confirmed(classes, similarity), sets, similarity)
+    texts = classes.withColumnRenamed("line", "text")
+    # Bands for 0.8 find more similar pairs too, with fewer minima than bands of their own.
+    bands, rows = banding(min(similarity, SIMILARITY), MISSED)
+    items = saved(texts.mapInArrow(profiles(character_runs, bands, rows), PROFILE).select("id", "size", "buckets", "sketch"), "items")
+    groups = similar_groups(
+        items, bands * rows, confirmed(texts, character_runs, round(100 * similarity, 6)), elements_of(texts, character_runs), similarity
+    )
 
     places = saved(lines.select("id", "doc", "print", "at"), "places")
     first = F.min(F.struct("doc", "print", "at")).alias("first")

@@ -13,120 +13,23 @@ of its equals, and otherwise none. Columns other than the two named are ignored.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.minhash import PROFILE, banding, confirmed, elements_of, profiles
 from tessera.llm.similar import similar_groups
-from tessera.llm.words import NOT_SPACE, blocks, hash_words, mix, shingles, utf8
+from tessera.llm.words import NOT_SPACE, hash_words, shingles, utf8
 from tessera.session import new_workspace
 
-_PROFILE = "id long, size long, print_a long, print_b long, buckets array<long>"
-#: Rows compared with one copy of a hub's text.
-_PER_COPY = 2000
-#: As many ids, 16 bytes each, are sent to all executors to pick their texts out before a shuffle.
-_SENT_IDS = 2_000_000
 
-
-def banding(similarity: float, missed: float = 1e-4) -> tuple[int, int]:
-    """Bands and rows per band: a pair at exactly ``similarity`` shares no bucket with at most the chance ``missed``."""
-    rows = max(1, round(math.log(0.36) / math.log(similarity)))
-    return math.ceil(math.log(missed) / math.log(1 - similarity**rows)), rows
-
-
-def _profiles(width: int, bands: int, rows: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(7)
-        times = (random.integers(0, 2**31, (bands * rows, 1), dtype=np.uint32) * 2 + 1).astype(np.uint32)
-        plus = random.integers(0, 2**32, (bands * rows, 1), dtype=np.uint32)
-        name = np.arange(1, bands + 1, dtype=np.uint64)
-        for batch in blocks(batches, "text"):
-            hashes, at = hash_words(*utf8(batch["text"]), NOT_SPACE)
-            sizes, prints, keys = [], np.zeros((2, batch.num_rows), np.uint64), []
-            for k in range(batch.num_rows):
-                own = np.unique(shingles(hashes[at[k] : at[k + 1]], width))
-                sizes.append(len(own))
-                if not len(own):
-                    keys.append(None)
-                    continue
-                prints[:, k] = own.sum(dtype=np.uint64), mix(own + np.uint64(1)).sum(dtype=np.uint64)
-                least = np.full(bands * rows, 2**32 - 1, np.uint32)
-                short = (own >> np.uint64(32)).astype(np.uint32)
-                for i in range(0, len(short), 2048):
-                    np.minimum(least, (short[i : i + 2048] * times + plus).min(axis=1), out=least)
-                key = name
-                for minima in least.reshape(bands, rows).T:
-                    key = mix(key + minima)
-                keys.append(key.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), *map(pa.array, prints.view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "size", "print_a", "print_b", "buckets"],
-            )
-
-    return run
-
-
-def _similar_texts(width: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets(column: pa.Array) -> list[np.ndarray]:
-            hashes, at = hash_words(*utf8(column), NOT_SPACE)
-            return [np.unique(shingles(hashes[i:j], width)) for i, j in zip(at, at[1:])]
-
-        for batch in blocks(batches, "text_b", 1 << 20):
-            kept, hub, one = [], None, None
-            own = batch["a"].to_numpy(zero_copy_only=False)
-            for k, other in enumerate(sets(batch["text_b"])):
-                if own[k] != hub:
-                    hub, one = own[k], sets(batch["text_a"].slice(k, 1))[0]
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                kept.append(100 * both >= percent * (len(one) + len(other) - both) > 0)
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    return run
-
-
-def _elements(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", 1 << 20):
-            hashes, at = hash_words(*utf8(batch["text"]), NOT_SPACE)
-            sets = [np.unique(shingles(hashes[i:j], width)).view(np.int64) for i, j in zip(at, at[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["component"], pa.array(sets, pa.list_(pa.int64()))], ["id", "component", "elements"]
-            )
-
-    return run
-
-
-def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose ``id`` is in ``ids``; where these are few, no other text is shuffled for it."""
-    wanted = ids.select("id").distinct()
-    return texts.join(F.broadcast(wanted) if wanted.count() <= _SENT_IDS else wanted, "id", "left_semi")
-
-
-def _confirmed(texts: DataFrame, width: int, percent: int):
-    """A function that keeps those pairs whose full shingle sets are similar enough."""
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        own = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
-        # A hub's text goes to as many places as its pairs fill.
-        copies = pairs.groupBy("a").agg(F.ceil(F.count("b") / _PER_COPY).cast("int").alias("copies"))
-        hubs = (
-            own.join(copies, F.col("id") == F.col("a"))
-            .select("a", F.col("text").alias("text_a"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-        )
-        others = (
-            pairs.join(copies, "a")
-            .select("a", "b", F.pmod(F.xxhash64("b"), "copies").cast("int").alias("copy"))
-            .join(own.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        )
-        both = hubs.join(others, ["a", "copy"]).select("a", "b", "text_a", "text_b")
-        return both.mapInArrow(_similar_texts(width, percent), "a long, b long").distinct()
-
-    return confirm
+def word_runs(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Sorted hashes of each text's distinct runs of ``width`` words; of all its words if it has fewer."""
+    hashes, at = hash_words(*utf8(texts), NOT_SPACE)
+    return [np.unique(shingles(hashes[i:j], width)) for i, j in zip(at, at[1:])]
 
 
 def near_duplicates(
@@ -141,25 +44,23 @@ def near_duplicates(
     spark = documents.sparkSession
     folder = new_workspace(spark, "near-duplicates")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts.mapInArrow(_profiles(width, *banding(percent / 100)), _PROFILE).write.parquet(f"{folder}/profiles")
-    profiles = spark.read.schema(_PROFILE).parquet(f"{folder}/profiles")
+    sets, (bands, rows) = partial(word_runs, width=width), banding(percent / 100)
+    texts.mapInArrow(profiles(sets, bands, rows), PROFILE).write.parquet(f"{folder}/profiles")
+    signed = spark.read.schema(PROFILE).parquet(f"{folder}/profiles")
 
     alike = ["size", "print_a", "print_b"]
-    classes = profiles.where("size > 0").groupBy(*alike).agg(F.min("id").alias("class"))
-    items = profiles.join(
+    classes = signed.where("size > 0").groupBy(*alike).agg(F.min("id").alias("class"))
+    items = signed.join(
         classes.where("class is not null").select(F.col("class").alias("id"), *alike), ["id", *alike], "left_semi"
     ).dropDuplicates(["id", *alike])
     groups = similar_groups(
-        items.select("id", "size", "buckets"),
-        _confirmed(texts, width, percent),
-        lambda ids: _texts_of(texts, ids).join(ids, "id").mapInArrow(_elements(width), "id long, component long, elements array<long>"),
-        percent / 100,
+        items.select("id", "size", "buckets", "sketch"), bands * rows, confirmed(texts, sets, percent), elements_of(texts, sets), percent / 100
     )
     labels = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
         *alike, F.coalesce("component", "class").alias("component_id")
     )
     return (
-        profiles.select("id", *alike)
+        signed.select("id", *alike)
         .join(labels, alike, "left")
         .select(
             F.col("id").alias(id_column),

@@ -6,24 +6,29 @@ the member that meets the most others over all its buckets, which in a family
 of edited copies is the text they were made from. Components of the confirmed
 links settle nearly all buckets.
 
-Members of buckets that still span several components meet once more, by prefix
-filtering: two sets that are similar enough share an element among the rarest
-few of each. Edits are rarer than the text they were made in, so copies of one
-text don't all meet again, and no link between two components is passed over.
+Members of buckets that still span several components meet once more. In a bucket
+of few members, those of different components compare their sketches. In a larger
+one they meet by prefix filtering: two sets that are similar enough share an element
+among the rarest few of each. Edits are rarer than the text they were made in, so
+copies of one text don't all meet again, and no link between two components is
+passed over. Full sets are compared only where the sketches of both allow a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected
+from tessera.llm.minhash import sketches_agree
 from tessera.session import new_workspace
 
 #: Groups in which elements are counted together; the table of them takes a byte for each.
 _GROUPS = 1 << 16
+#: Up to so many members of a bucket compare sketches with each other, which takes less than the rare elements of their sets.
+_FEW = 64
 
 
 def _rare_elements_shared(crowd: DataFrame, similarity: float) -> DataFrame:
@@ -57,12 +62,13 @@ def _rare_elements_shared(crowd: DataFrame, similarity: float) -> DataFrame:
 
 
 def similar_groups(
-    items: DataFrame, confirm: Callable[[DataFrame], DataFrame], elements: Callable[[DataFrame], DataFrame], similarity: float
+    items: DataFrame, minima: int, confirm: Callable[[DataFrame], DataFrame], elements: Callable[[DataFrame], DataFrame],
+    similarity: float,
 ) -> DataFrame:
     """``(id, component)`` of every item with a confirmed link.
 
-    ``items`` has ``id`` long, ``size`` (of the item's set) and ``buckets``
-    array<long>. ``confirm`` takes candidate pairs ``(a, b)`` and returns those
+    ``items`` has ``id`` long, ``size`` (of the item's set), ``buckets``
+    array<long> and the ``sketch`` of its ``minima``. ``confirm`` takes candidate pairs ``(a, b)`` and returns those
     whose Jaccard similarity is at least ``similarity``. ``elements`` takes rows
     with an ``id`` and returns them with the set itself as ``elements``.
     """
@@ -84,9 +90,13 @@ def similar_groups(
         .select("bucket", (-F.col("hub.id")).alias("hub"), F.col("hub.size").alias("hub_size"))
     )
     close = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
+    sketches = items.select("id", "sketch")
+    sketch_of = lambda side: sketches.withColumnsRenamed({"id": side, "sketch": f"sketch_{side}"})
+    agree = sketches_agree(F.col("sketch_a"), F.col("sketch_b"), minima, similarity)
     first = saved(
         members.join(hubs, "bucket").where(F.col("id") != F.col("hub")).where(close("size", "hub_size"))
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(),
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+        .join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(agree).select("a", "b"),
         "first",
     )
     links = saved(confirm(first).select("a", "b"), "links")
@@ -94,8 +104,19 @@ def similar_groups(
 
     # A bucket of two has been compared in full.
     labelled = members.where("members > 2").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    crowd = saved(labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "crowd")
-    rest = saved(_rare_elements_shared(saved(elements(crowd), "sets"), similarity), "rest")
+    spans = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = saved(labelled.join(spans, "bucket", "left_semi"), "mixed")
+
+    few = mixed.where(F.col("members") <= _FEW).join(sketches, "id")
+    side = lambda name: few.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "size", "component", "sketch")])
+    near = side("a").join(side("b"), "bucket").where("id_a < id_b and component_a <> component_b").where(close("size_a", "size_b")).where(agree)
+    crowd = saved(mixed.where(F.col("members") > _FEW).select("id", "component").distinct(), "crowd")
+    rest = saved(
+        near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .unionByName(_rare_elements_shared(saved(elements(crowd), "sets"), similarity)
+                     .join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(agree).select("a", "b"))
+        .distinct(),
+        "rest",
+    )
     more = saved(confirm(rest).select("a", "b"), "more")
     return found if more.isEmpty() else connected(links.unionByName(more), "a", "b")
