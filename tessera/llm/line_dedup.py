@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.minhash import PROFILE, banding, confirmed, elements_of, profiles
 from tessera.llm.similar import similar_groups
-from tessera.llm.words import shingles
+from tessera.llm.words import distinct, shingles
 from tessera.session import new_workspace
 
 SIMILARITY = 0.8
@@ -46,7 +46,7 @@ def character_runs(lines: pa.Array) -> list[np.ndarray]:
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
     ends = np.cumsum([0, *map(len, texts)])
     runs = shingles(points, 5)
-    return [np.unique(runs[i : j - 4] if j - i >= 5 else shingles(points[i:j], 5)) for i, j in zip(ends, ends[1:])]
+    return [distinct(runs[i : j - 4] if j - i >= 5 else shingles(points[i:j], 5)) for i, j in zip(ends, ends[1:])]
 
 
 def drop_repeated_lines(

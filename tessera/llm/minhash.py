@@ -35,37 +35,39 @@ def banding(similarity: float, missed: float = 1e-4) -> tuple[int, int]:
 
 
 def profiles(sets: Sets, bands: int, rows: int):
-    """For ``mapInArrow`` over ``id`` and ``text``: rows of ``PROFILE``. An empty set has no buckets and no sketch."""
+    """For ``mapInArrow`` over ``id`` and ``text``: rows of ``PROFILE``. An empty set has no buckets and an empty sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(7)
         times = (random.integers(0, 2**31, (bands * rows, 1), dtype=np.uint32) * 2 + 1).astype(np.uint32)
         plus = random.integers(0, 2**32, (bands * rows, 1), dtype=np.uint32)
         name = np.arange(1, bands + 1, dtype=np.uint64)
-        bits = np.zeros(-(-3 * bands * rows // 64) * 64, bool)
+        spare = -3 * bands * rows % 64
         for batch in blocks(batches, "text", 1 << 20):
-            sizes, prints, keys, sketches = [], np.zeros((2, batch.num_rows), np.uint64), [], []
-            for k, own in enumerate(sets(batch["text"])):
-                sizes.append(len(own))
-                if not len(own):
-                    keys.append(None)
-                    sketches.append(None)
-                    continue
-                prints[:, k] = own.sum(dtype=np.uint64), mix(own + np.uint64(1)).sum(dtype=np.uint64)
-                least = np.full(bands * rows, 2**32 - 1, np.uint32)
+            found = sets(batch["text"])
+            sizes = np.array([len(own) for own in found], np.int64)
+            some = np.flatnonzero(sizes)
+            least = np.full((len(some), bands * rows), 2**32 - 1, np.uint32)
+            for own, minima in zip((found[k] for k in some), least):
                 short = (own >> np.uint64(32)).astype(np.uint32)
                 for i in range(0, len(short), 2048):
-                    np.minimum(least, (short[i : i + 2048] * times + plus).min(axis=1), out=least)
-                key = name
-                for minima in least.reshape(bands, rows).T:
-                    key = mix(key + minima)
-                keys.append(key.view(np.int64))
-                mixed = mix(least.astype(np.uint64))
-                bits[: 3 * len(least)] = ((mixed[:, None] >> np.arange(3, dtype=np.uint64)) & np.uint64(1)).ravel()
-                sketches.append(np.packbits(bits).view(np.int64))
-            lists = [pa.array(x, pa.list_(pa.int64())) for x in (keys, sketches)]
+                    np.minimum(minima, (short[i : i + 2048] * times + plus).min(axis=1), out=minima)
+            prints = np.zeros((2, len(found)), np.uint64)
+            if len(some):
+                every, starts = np.concatenate(found), np.cumsum(sizes[some]) - sizes[some]
+                prints[0, some] = np.add.reduceat(every, starts)
+                prints[1, some] = np.add.reduceat(mix(every + np.uint64(1)), starts)
+            keys = np.broadcast_to(name, (len(some), bands))
+            for row in range(rows):
+                keys = mix(keys + least[:, row::rows])
+            bits = (mix(least.astype(np.uint64))[:, :, None] >> np.arange(3, dtype=np.uint64)).astype(np.uint8) & 1
+            bits = np.pad(bits.reshape(len(some), 3 * bands * rows), ((0, 0), (0, spare)))
+            lists = []
+            for values in (keys.view(np.int64), np.packbits(bits, axis=1).view(np.int64)):
+                ends = np.cumsum([0, *(values.shape[1] * (sizes > 0))]).astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel())))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), *map(pa.array, prints.view(np.int64)), *lists],
+                [batch["id"], pa.array(sizes), *map(pa.array, prints.view(np.int64)), *lists],
                 ["id", "size", "print_a", "print_b", "buckets", "sketch"],
             )
 

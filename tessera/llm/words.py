@@ -98,6 +98,12 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total + np.uint64(width))
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values in ascending order."""
+    ordered = np.sort(hashes)
+    return ordered[np.concatenate((ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1]))]
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts fill about ``size`` bytes, so that buffers stay small."""
     for batch in batches:
