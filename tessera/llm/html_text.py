@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -55,19 +56,24 @@ class Page(HTMLParser):
         self.parent, self.depth, self.tag, self.names, self.main = [-1], [0], ["html"], [set()], [False]
         self.size, self.linked = [0], [0]
         self.texts: list[tuple[int, list[str]]] = []
-        self.open, self.skipped, self.link, self.fresh = [0], None, False, True
+        self.open, self.link, self.fresh = [0], False, True
+        self.skipped: list[str] = []  # the element without text that is open, and those open within it
+        self.opened = Counter()
         self.feed(html)
         self.close()
 
     def _end(self, k: int) -> None:
+        self.opened.subtract(self.tag[node] for node in self.open[k:])
         del self.open[k:]
         self.link, self.fresh = False, True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
+            if tag not in EMPTY:
+                self.skipped.append(tag)
             return
         if tag in SKIPPED:
-            self.skipped = tag
+            self.skipped = [tag]
         elif tag == "a":
             self.link = True
         elif tag == "br":
@@ -94,13 +100,19 @@ class Page(HTMLParser):
         self.size.append(0)
         self.linked.append(0)
         self.open.append(len(self.tag) - 1)
+        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.skipped = None if tag == self.skipped else self.skipped
-        elif tag == "a":
+        if tag in self.skipped:
+            while self.skipped.pop() != tag:
+                pass
+            return
+        if self.skipped and not self.opened[tag]:
+            return
+        self.skipped = []  # one left open ends with the element that holds it
+        if tag == "a":
             self.link = False
-        elif tag not in INLINE:
+        elif self.opened[tag]:
             for k in range(len(self.open) - 1, 0, -1):
                 if self.tag[self.open[k]] == tag:
                     self._end(k)
