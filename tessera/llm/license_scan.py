@@ -5,7 +5,9 @@ of equal runs in a table of notices. A match at word ``p`` of the text and word
 ``q`` of a notice lies on diagonal ``p - q``. A copied notice puts many matches
 on one diagonal, and one with a few words put in or left out on neighbouring
 ones, which are merged. A group of diagonals is a finding if it covers enough
-words of the notice. Short fixed phrases are counted besides, with their places.
+words of the notice, and if the place it names in the text sets the same conditions
+as the notice: "Attribution-NonCommercial" is no copy of "Attribution", however
+alike the rest. Short fixed phrases are counted besides, with their places.
 
 The notice table is small and fixed, so it is broadcast. A text's findings come
 from its own matches alone, and the matches are grouped by text, so no group
@@ -29,6 +31,19 @@ from tessera.llm.words import LETTERS_AND_DIGITS, blocks, hash_words, shingles,
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Words that alter the licence around them, with the condition or family they stand for.
+CONDITIONS = {
+    "nc": "nc", "noncommercial": "nc", "commercial": "nc",
+    "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd",
+    "sa": "sa", "sharealike": "sa", "alike": "sa",
+    "lesser": "lesser", "affero": "affero",
+}
+
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+)
+
 #: Notices as projects print them, by label.
 NOTICES = [
     ("mit", "Released under the MIT License"),
@@ -47,23 +62,50 @@ NOTICES = [
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
         'distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND',
     ),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version",
-    ),
+    *[
+        (label, notice.format(name))
+        for label, name in (
+            ("gpl", "General Public License"), ("lgpl", "Lesser General Public License"), ("agpl", "Affero General Public License")
+        )
+        for notice in ("This work is licensed under the GNU {}, version 3", _GNU_NOTICE)
+    ],
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
         "list of conditions and the following disclaimer",
     ),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
+    ),
+    ("mpl", "Licensed under the Mozilla Public License, version 2.0"),
+    (
+        "unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means",
+    ),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work"),
+    ("cc0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    *[
+        (f"cc-by{code}".lower(), notice)
+        for code, name in (
+            ("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives"),
+            ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivatives"),
+        )
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+        for notice in (
+            f"Licensed under CC BY{code} {version}",
+            f"This work is licensed under a Creative Commons Attribution{name} {version} {scope} License",
+        )
+    ],
 ]
 
 RUN = 4
@@ -73,7 +115,8 @@ DRIFT = 3
 LEAST_SHARE = 0.7
 
 _SCANNED = (
-    "id long, print long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, runs array<long>"
+    "id long, print long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, runs array<long>, "
+    "conditions array<struct<at: long, name: string>>"
 )
 
 
@@ -82,8 +125,15 @@ def _hashes(texts: list[str]) -> list[np.ndarray]:
     return [hashes[i:j] for i, j in zip(at, at[1:])]
 
 
+def _conditions(words: np.ndarray, names: dict[int, str]) -> list[dict[str, int | str]]:
+    """The places in ``words`` that hold a word of ``CONDITIONS``, which ``names`` has by hash."""
+    places = np.flatnonzero(np.isin(words, np.fromiter(names, np.uint64)))
+    return [{"at": int(at), "name": names[int(words[at])]} for at in places]
+
+
 def _scan(phrases: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = {int(word[0]): name for word, name in zip(_hashes(list(CONDITIONS)), CONDITIONS.values())}
         wanted = list(zip(_hashes(list(phrases)), phrases.values()))
         for batch in blocks(batches, "text"):
             hashes, at = hash_words(*utf8(batch["text"]), LETTERS_AND_DIGITS)
@@ -100,11 +150,12 @@ def _scan(phrases: dict[str, str]):
                 runs = shingles(words, RUN).view(np.int64) if len(words) >= RUN else None
                 rows.append((
                     len(words), len(places), min(places, default=None), max(places, default=None), sorted(labels), runs,
+                    _conditions(words, names),
                 ))
-            types = [pa.int64()] * 4 + [pa.list_(pa.string()), pa.list_(pa.int64())]
+            types = [pa.int64()] * 4 + [pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.struct([("at", pa.int64()), ("name", pa.string())]))]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["print"], *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                ["id", "print", "n_words", "n_base", "first_word", "last_word", "base_labels", "runs"],
+                ["id", "print", "n_words", "n_base", "first_word", "last_word", "base_labels", "runs", "conditions"],
             )
 
     return run
@@ -126,9 +177,10 @@ def find_licenses(
     )
     scanned = texts.mapInArrow(_scan(phrases), _SCANNED)
 
+    noticed = _hashes([text for _, text in notices])
     runs = [
         (int(run), n, at, len(words))
-        for n, words in enumerate(_hashes([text for _, text in notices]))
+        for n, words in enumerate(noticed)
         for at, run in enumerate(shingles(words, RUN).view(np.int64))
     ]
     table = spark.createDataFrame(runs, "run long, notice int, notice_at int, notice_words int")
@@ -143,22 +195,35 @@ def find_licenses(
     covered = F.array_distinct(F.flatten(F.transform(
         F.flatten(F.collect_list("votes")), lambda at: F.sequence(at, at + RUN - 1)
     )))
-    labels = F.create_map(*[F.lit(x) for n, (label, _) in enumerate(notices) for x in (n, label)])
     findings = (
         diagonals.withColumn("apart", apart).withColumn("group", F.sum("apart").over(before))
-        .groupBy(*copy, "group").agg((F.size(covered) / F.first("notice_words")).alias("share"))
+        .groupBy(*copy, "group")
+        .agg(
+            (F.size(covered) / F.first("notice_words")).alias("share"), F.min("diagonal").alias("start"),
+            (F.max("diagonal") + F.first("notice_words")).alias("end"),
+        )
         .where(F.col("share") >= LEAST_SHARE)
-        .groupBy("id", "print")
-        .agg(F.max("share").alias("share"), F.collect_set(labels[F.col("notice")]).alias("found"))
-        .select(F.col("id").alias("_id"), F.col("print").alias("_print"), "share", "found")
+        .groupBy("id", "print").agg(F.collect_set(F.struct("share", "notice", "start", "end")).alias("found"))
+        .withColumnsRenamed({"id": "_id", "print": "_print"})
     )
-    every = F.array_sort(F.array_union("base_labels", F.coalesce("found", F.array().cast("array<string>"))))
+
+    names = {int(word[0]): name for word, name in zip(_hashes(list(CONDITIONS)), CONDITIONS.values())}
+    about = F.array(*[
+        F.struct(F.lit(label).alias("label"), F.lit(",".join(sorted({c["name"] for c in _conditions(words, names)}))).alias("conditions"))
+        for (label, _), words in zip(notices, noticed)
+    ])
+    within = lambda f: F.filter("conditions", lambda c: (c["at"] >= f["start"]) & (c["at"] < f["end"]))
+    stated = lambda f: F.array_join(F.array_sort(F.array_distinct(within(f)["name"])), ",")
+    verified = F.filter("found", lambda f: stated(f) == F.get(about, f["notice"])["conditions"])
+    added = F.transform("verified", lambda f: F.get(about, f["notice"])["label"])
+    every = F.array_sort(F.array_union("base_labels", F.coalesce(added, F.array().cast("array<string>"))))
     return (
         scanned.drop("runs")
         .join(findings, F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left")
+        .withColumn("verified", verified)
         .select(
             F.col("id").alias(id_column), "n_words", "n_base", "first_word", "last_word",
             F.array_join("base_labels", ",").alias("base_labels"), F.array_join(every, ",").alias("labels"),
-            F.coalesce("share", F.lit(0.0)).alias("score"),
+            F.coalesce(F.array_max("verified.share"), F.lit(0.0)).alias("score"),
         )
     )

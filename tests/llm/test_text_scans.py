@@ -34,6 +34,8 @@ def test_benchmark_passages_match_brute_force(spark):
                         found |= {str(key)} - {"None"}
         assert (row.n_words, row.n_hit, row["items"]) == (len(own), len(hit), sorted(found))
         assert sum(len(words(row.text[s.start : s.end])) for s in row.spans) == len(hit)
+    whole = sorted(map(str, decontamination.find_passages(docs, bench, width=10).collect()))
+    assert sorted(map(str, decontamination.find_passages(docs, bench, width=10, most_windows=40).collect())) == whole
     assert decontamination.find_passages(docs.limit(0), bench).count() == 0
     assert decontamination.find_passages(docs, bench.limit(0)).where("n_hit > 0").isEmpty()
 
@@ -52,6 +54,21 @@ def test_licenses(spark):
     assert license_scan.find_licenses(df.limit(0)).count() == 0
 
 
+def test_licenses_that_differ_in_one_condition(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "this work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "Licensed under CC BY-SA 3.0": "cc-by-sa", "Licensed under CC BY 4.0, see SA": "cc-by",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl",
+        "Text. " + license_scan._GNU_NOTICE.format("General Public License"): "gpl",
+        "Some author has waived all copyright and related or neighboring rights to this work.": "cc0",
+    }
+    df = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.find_licenses(df).collect()}
+    assert [got[k] for k in range(len(notices))] == list(notices.values())
+
+
 def test_url_verdicts(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block")]
     urls = {
