@@ -8,8 +8,11 @@ node's exact probability of being content. A block of text is kept if its
 element is more likely content than not.
 
 The weights are trained by maximum likelihood on labelled pages, in which the
-attribute ``data-main`` marks content. The model is a small table that goes to
-every task; pages are judged one by one, without a shuffle.
+attribute ``data-main`` marks content. Most pages name the element that holds their
+article. Weights trained on pages that don't, where it stands in plain ``div``s or
+in the body itself, judge those in which the first ones find next to nothing.
+The model is a small table that goes to every task; pages are judged one by one,
+without a shuffle.
 
 Rows: a null or empty page, or one without content, has an empty text. Broken
 markup is read as browsers do: unclosed elements end with their parent or the
@@ -45,6 +48,9 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 SIBLINGS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
             "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 
+#: Share of a page's text outside links; an article is expected to have more.
+NEXT_TO_NOTHING = 0.1
+
 Weights = tuple[dict[str, float], np.ndarray]
 
 
@@ -78,6 +84,8 @@ class Page(HTMLParser):
             self.link = True
         elif tag == "br":
             self.handle_data(" ")
+        if tag == "body" and "data-main" in dict(attrs):
+            self.main[0] = True
         if tag in INLINE or tag in SKIPPED or tag in ("html", "body"):
             return
         ends, within = SIBLINGS.get(tag, ("", ""))
@@ -197,9 +205,22 @@ def train(labelled: list[str], steps: int = 300, rate: float = 0.1, keep: float
     return {name: float(weights[k]) for name, k in names.items()}, weights[-4:].reshape(2, 2)
 
 
-def main_texts(html: list[str | None], weights: Weights) -> list[str]:
-    """The main text of each page: its content blocks in order, with an empty line between them."""
+def main_texts(html: list[str | None], *models: Weights) -> list[str]:
+    """The main text of each page: its content blocks in order, with an empty line between them.
+
+    Each of ``models`` after the first judges the pages in which those before it found
+    less than ``NEXT_TO_NOTHING`` of the text outside links.
+    """
     pages = [Page(x or "") for x in html]
+    texts, left = [""] * len(pages), list(range(len(pages)))
+    for weights in models:
+        for k, text in zip(left, _content([pages[k] for k in left], weights) if left else []):
+            texts[k] = max(texts[k], text, key=len)
+        left = [k for k in left if len(texts[k]) < NEXT_TO_NOTHING * (sum(pages[k].size) - sum(pages[k].linked))]
+    return texts
+
+
+def _content(pages: list[Page], weights: Weights) -> list[str]:
     parent, depth = _forest(pages)
     own = np.zeros((len(parent), 2))
     own[:, 1] = [sum(weights[0].get(n, 0.0) for n in names) for page in pages for names in page.features()]
@@ -226,8 +247,12 @@ HOLDERS = (
 ).split()
 
 
-def labelled_pages(n: int = 400, seed: int = 5) -> list[str]:
-    """Training pages made from common page layouts, with content marked."""
+#: Elements that hold content without saying so; ``body`` stands for none at all.
+PLAIN_HOLDERS = "div div div div.container div.row div.wrapper div.col-md-8 div.col-lg-9 div.inner td center body body body".split()
+
+
+def labelled_pages(n: int = 400, seed: int = 5, plain: bool = False) -> list[str]:
+    """Training pages made from common page layouts, with content marked; if ``plain``, no tag or name tells what holds it."""
     rng = random.Random(seed)
     words = lambda low, high: " ".join("x" * rng.randint(2, 9) for _ in range(rng.randint(low, high)))
 
@@ -258,6 +283,18 @@ def labelled_pages(n: int = 400, seed: int = 5) -> list[str]:
         inner = [block() for _ in range(rng.randint(1, 14))]
         for _ in range(rng.choice([0, 0, 1, 2])):
             inner.insert(rng.randint(0, len(inner)), around(" data-rest"))
+        if plain:
+            holder, rest = rng.choice(PLAIN_HOLDERS), " data-rest"
+            head, foot = ("".join(around(rest) for _ in range(rng.randint(1, 4))) for _ in range(2))
+            if holder == "body":
+                bare = "<br><br>".join(words(20, 200) for _ in range(rng.choice((0, 0, 0, 3))))
+                pages.append(f"<html><body data-main>{head}{title}{bare}{''.join(inner)}{foot}</body></html>")
+                continue
+            held = element(holder, title + "".join(inner), " data-main")
+            for _ in range(rng.randint(0, 2)):
+                held = element(rng.choice(("div", "div.row", "div.container")), held)
+            pages.append(f"<html><body>{head}{held}{foot}</body></html>")
+            continue
         parts = [around() for _ in range(rng.randint(1, 4))]
         parts += [element(rng.choice(HOLDERS), title + "".join(inner), " data-main"), *(around() for _ in range(rng.randint(1, 4)))]
         body = "".join(parts)
@@ -265,10 +302,10 @@ def labelled_pages(n: int = 400, seed: int = 5) -> list[str]:
     return pages
 
 
-def _extract(weights: Weights, html: str):
+def _extract(models: tuple[Weights, ...], html: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, html, 2 << 20):
-            texts = main_texts(batch[html].to_pylist(), weights)
+            texts = main_texts(batch[html].to_pylist(), *models)
             kept = batch.drop_columns([html])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
@@ -278,8 +315,11 @@ def _extract(weights: Weights, html: str):
     return run
 
 
-def extract_text(pages: DataFrame, weights: Weights, html: str = "html") -> DataFrame:
-    """``pages`` with ``text`` and ``n_chars`` (its code points) in place of ``html`` and of columns of these names."""
+def extract_text(pages: DataFrame, *models: Weights, html: str = "html") -> DataFrame:
+    """``pages`` with ``text`` and ``n_chars`` (its code points) in place of ``html`` and of columns of these names.
+
+    ``models`` are used as in ``main_texts``.
+    """
     kept = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c not in {"text", "n_chars"} - {html}])
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != html]
-    return kept.mapInArrow(_extract(weights, html), ", ".join([*fields, "text string", "n_chars long"]))
+    return kept.mapInArrow(_extract(models, html), ", ".join([*fields, "text string", "n_chars long"]))

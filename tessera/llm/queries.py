@@ -85,8 +85,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
-    weights = html_text.train(html_text.labelled_pages())
-    return html_text.extract_text(read_table(spark, folder, "pages"), weights).select("page_id", "url", "text", "n_chars")
+    named, plain = (html_text.train(html_text.labelled_pages(plain=plain)) for plain in (False, True))
+    return html_text.extract_text(read_table(spark, folder, "pages"), named, plain).select("page_id", "url", "text", "n_chars")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,10 +23,11 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Words that hosts and paths to block are made of, and words of ordinary ones.
 BLOCKED_WORDS = (
-    "casino poker slots jackpot betting gambling roulette bingo win bonus pills viagra cialis pharmacy-discount "
-    "xanax weightloss cheap replica rolex knockoff spam farm linkfarm seo-links backlinks porn xxx sex nude "
-    "escort hookup webcam payday-loan fast-cash get-rich crypto-doubler free-iphone prize-winner warez crack "
-    "keygen torrent phishing malware"
+    "casino poker slots jackpot betting bets gambling roulette bingo blackjack baccarat lottery lotto wager freespins win "
+    "winner bonus pills pharma viagra cialis levitra xanax tramadol steroids weightloss dietpills cheap discount replica "
+    "rolex knockoff fake counterfeit spam farm linkfarm backlinks clickbait porn porno xxx sex sexy nude naked erotic escort "
+    "hookup webcam camgirls milf fetish payday loans fastcash getrich millionaire doubler forex freeiphone prize giveaway "
+    "warez crack cracked keygen serialkey torrent phishing malware hacked"
 ).split()
 ORDINARY_WORDS = (
     "news weather library museum university school science history travel recipes garden music theatre sport "
@@ -35,21 +36,34 @@ ORDINARY_WORDS = (
     "jobs market shop furniture kitchen bicycle mountain river island bridge street family children letters "
     "english german french spanish about contact help search category article story page index "
     "thing things nothing reading writing cooking running meeting building morning evening spring other the then "
-    "there that with station nation option action edition question table double able house horse shore order"
+    "there that with station nation option action edition question table double able house horse shore order "
+    "essex window twin drawing pharmacy credit village camera planet"
 ).split()
+#: Ends of hosts that either kind has, and ends that are cheap to register in bulk.
+ENDINGS = "com net org example.com example.net example.org info".split()
+BULK_ENDINGS = "xyz top click loan bid win icu".split()
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small training table ``(url, label)``: label 1 for hosts and paths to block, 0 for ordinary ones."""
-    words = F.explode(
-        F.array(
-            *[F.struct(F.lit(w).alias("word"), F.lit(float(label)).alias("label"))
-              for label, group in ((1, BLOCKED_WORDS), (0, ORDINARY_WORDS)) for w in group]
-        )
-    ).alias("w")
-    shapes = ["https://www.{}.example.com/en/12", "http://{}-online.example.net/fr/7.html", "https://m.my{}.example.org/{}/3"]
-    urls = F.explode(F.array(*[F.replace(F.lit(s), F.lit("{}"), F.col("w.word")) for s in shapes])).alias("url")
-    return spark.range(0, 1, 1, 1).select(words).select(urls, "w.label")
+def labelled_urls(spark: SparkSession, rows: int = 6000) -> DataFrame:
+    """A small training table ``(url, label)``: label 1 for hosts and paths to block, 0 for ordinary ones.
+
+    Hosts to block join one or two telling words with an ordinary one at times, and
+    many carry numbers, hyphens and bulk endings. So do a few ordinary hosts.
+    """
+    draw = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
+    pick = lambda salt, words: F.get(F.array(*map(F.lit, words)), draw(salt, len(words)))
+    bad = F.col("id") % 2 == 1
+    word = lambda salt: F.when(bad, pick(salt, BLOCKED_WORDS)).otherwise(pick(salt + 1, ORDINARY_WORDS))
+    second = F.when(draw(10, 3) == 0, "").when(draw(11, 3) == 0, pick(12, ORDINARY_WORDS)).otherwise(word(13))
+    rare = draw(20, 20) < F.when(bad, 10).otherwise(1)  # of 20 hosts of each kind
+    host = F.concat(
+        pick(30, ["", "", "www.", "m.", "blog.", "my"]), word(31), F.when((second != "") & (draw(33, 2) == 0), "-").otherwise(""), second,
+        F.when(rare, draw(34, 1000).cast("string")).otherwise(""), F.lit("."),
+        F.when(rare & (draw(35, 2) == 0), pick(36, BULK_ENDINGS)).otherwise(pick(37, ENDINGS)),
+    )
+    page = F.concat(pick(40, ["/en/", "/de/", "/fr/", "/es/", "/"]), F.when(draw(41, 2) == 0, word(42)).otherwise(draw(44, 9999).cast("string")))
+    url = F.concat(pick(50, ["http://", "https://"]), host, page, pick(51, ["", "/", ".html"]))
+    return spark.range(0, rows, 1, 1).select(url.alias("url"), bad.cast("double").alias("label"))
 
 
 def with_host_and_path(urls: DataFrame, column: str = "url") -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tessera.llm import decontamination, html_text, license_scan, url_filter
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -86,12 +88,14 @@ def test_url_verdicts(spark):
     assert got == urls
 
 
-def test_url_classifier_on_held_out_words(spark):
+def test_url_classifier_on_hosts_it_has_not_seen(spark):
     labelled = url_filter.labelled_urls(spark)
-    model = url_filter.train(labelled.where("url not like 'https://m.my%'"))
-    scored = url_filter.judge_urls(labelled.where("url like 'https://m.my%'"), [], model)
-    right = scored.where("(verdict = 'block') = (label = 1)").count()
-    assert right >= 0.9 * scored.count()
+    host = url_filter.with_host_and_path(labelled).withColumn("held_out", F.xxhash64("host") % 4 == 0)
+    model = url_filter.train(host.where("not held_out").select("url", "label"))
+    scored = url_filter.judge_urls(host.where("held_out").select("url", "label"), [], model)
+    counts = {(r.label, r.verdict): r["count"] for r in scored.groupBy("label", "verdict").count().collect()}
+    assert counts[1, "block"] >= 0.9 * (counts[1, "block"] + counts.get((1, "allow"), 0))
+    assert counts[0, "allow"] >= 0.95 * (counts[0, "allow"] + counts.get((0, "block"), 0))
 
 
 def test_main_text_of_pages(spark):
