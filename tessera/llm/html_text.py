@@ -264,16 +264,19 @@ def labelled_pages(n: int = 400, seed: int = 5, plain: bool = False) -> list[str
         name = rng.choice(AROUND)
         links = "".join(element("li", f'<a href="/">{words(1, 4)}</a>') for _ in range(rng.randint(2, 9)))
         text = "".join(element("p", words(3, 40)) for _ in range(rng.randint(1, 3)))
-        return element(name, rng.choice([element("ul", links), links, words(2, 20), text, text, element("div", text)]), mark)
+        kinds = [element("ul", links), links, words(2, 20), text, text, element("div", text)]
+        kinds += [element("h3", words(1, 4)) + element("ul", links)] * 2
+        return element(name, rng.choice(kinds), mark)
 
     def block() -> str:
         items = "".join(element("li", words(2, 25)) for _ in range(rng.randint(2, 6)))
+        links = "".join(element("li", f'<a href="/">{words(2, 12)}</a>') for _ in range(rng.randint(2, 6)))
         rows = "".join(element("tr", element("td", words(1, 4)) * 3) for _ in range(3))
         kinds = [element("p", words(1, rng.choice((10, 60, 120, 600))))] * 12 + [
             element("h2", words(1, 8)), element("ul", items), element("ol", items), element("blockquote", element("p", words(5, 60))),
             element("pre", words(5, 40)), element("table", rows), element("figure", element("figcaption", words(2, 12))),
             element("div", element("p", words(5, 80))), element("p", f'{words(3, 30)} <a href="/">{words(1, 5)}</a> {words(3, 30)}'),
-            element("section", element("h3", words(1, 6)) + element("p", words(5, 80))),
+            element("section", element("h3", words(1, 6)) + element("p", words(5, 80))), *[element("ul", links)] * (not plain),
         ]
         return rng.choice(kinds)
 
@@ -291,6 +294,9 @@ def labelled_pages(n: int = 400, seed: int = 5, plain: bool = False) -> list[str
                 pages.append(f"<html><body data-main>{head}{title}{bare}{''.join(inner)}{foot}</body></html>")
                 continue
             held = element(holder, title + "".join(inner), " data-main")
+            if rng.random() < 0.6:  # a column beside it
+                beside = element(rng.choice(PLAIN_HOLDERS[:-3]), "".join(around() for _ in range(rng.randint(1, 3))))
+                held = rng.choice([held + beside, beside + held])
             for _ in range(rng.randint(0, 2)):
                 held = element(rng.choice(("div", "div.row", "div.container")), held)
             pages.append(f"<html><body>{head}{held}{foot}</body></html>")

@@ -4,7 +4,7 @@ import itertools
 
 import numpy as np
 
-from tessera.llm.html_text import Page, messages
+from tessera.llm.html_text import Page, labelled_pages, main_texts, messages, train
 
 
 def test_media_without_an_end_stop_with_the_element_that_holds_them():
@@ -28,3 +28,23 @@ def test_marginals_equal_enumeration():
 def test_end_tags_without_a_start_change_nothing():
     page = Page("<div>" * 2000 + "</p>" * 2000 + "text")
     assert len(page.open) == 2001 and page.texts[-1][1] == ["text"]
+
+
+def test_articles_that_no_name_tells():
+    models = [train(labelled_pages(plain=plain)) for plain in (False, True)]
+    sentence = "The quick brown fox jumps over the lazy dog and rests beside the river bank. "
+    paragraphs = [f"{k} {sentence * 3}".strip() for k in range(5)]
+    article = "<h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    menu = '<ul class="menu"><li><a href="/">Home</a></li><li><a href="/b">More</a></li></ul>'
+    side = '<div class="sidebar"><h3>Recent</h3><ul><li><a href="/x">Other page</a></li></ul></div>'
+    end = '<div class="comments"><p>First!</p></div><footer>Copyright 2020</footer>'
+    pages = [
+        f"<body>{menu}<div>{article}</div>{end}", f"<body>{menu}<div><div>{article}</div></div>{end}", f"<body>{menu}{article}{end}",
+        f"<body>{menu}<h1>Title</h1>{'<br><br>'.join(paragraphs)}{end}", f"<body><table><tr><td>{menu}</td><td>{article}</td></tr></table>{end}",
+        f"<body>{menu}<div class='container'><div class='row'><div class='col-md-8'>{article}</div><div class='col-md-4'>{side}</div></div></div>{end}",
+    ]
+    wanted = ["\n\n".join(["Title", *paragraphs])] * 6
+    wanted[3] = "Title\n\n" + " ".join(paragraphs)
+    assert main_texts(pages, *models) == wanted
+    listed = f"<body>{menu}<article>{article}<ul><li><a href='/1'>See this one</a></li><li><a href='/2'>And this one</a></li></ul></article>{end}"
+    assert main_texts([listed], *models) == [wanted[0] + "\n\nSee this one\n\nAnd this one"]
