@@ -69,7 +69,8 @@ class EdgeIngest:
             batch.unpersist()
 
     def clean(self) -> DataFrame:
-        return self.spark.read.schema(schemas.EDGE_OBSERVATIONS + ", ingest_day date").parquet(self.clean_path).select(*COLUMNS)
+        rows = _read_or_none(self.spark, self.clean_path, schemas.EDGE_OBSERVATIONS + ", ingest_day date")
+        return self.spark.createDataFrame([], schemas.EDGE_OBSERVATIONS) if rows is None else rows.select(*COLUMNS)
 
 
 def ingest_edges(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:

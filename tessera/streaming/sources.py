@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import is_folder, table_path
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet table ``<folder>/<name>.parquet`` (a file or a folder of files).
@@ -21,6 +23,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files_
     A file source watches a folder, so a single-file table is read from its
     parent with a file-name filter.
     """
+    if is_folder(spark, table_path(folder, name)):
+        return stream_folder(spark, table_path(folder, name), schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -10,7 +10,7 @@ from tessera.operators import matrix as mx
 from tessera.streaming import edges as edge_streams
 from tessera.streaming import graph as graph_streams
 from tessera.streaming.product import incremental_product
-from tessera.streaming.sources import stream_folder
+from tessera.streaming.sources import stream_folder, stream_table
 
 T0 = dt.datetime(2026, 10, 1, 0, 0)
 
@@ -101,3 +101,13 @@ def test_streaming_graph_jobs_match_batch(spark, scratch):
     assert dist == [(0, 0), (1, 2), (2, 3), (3, 1)]
     comps = rows(graph_streams.streaming_components(make(), f"{scratch}/c", f"{scratch}/cc"))
     assert comps == [(0, 0), (1, 0), (2, 0), (3, 0), (7, 0), (8, 0), (9, 9)]
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, scratch):
+    kept = [row for batch in edge_batches() for row in batch if row[1] is not None]
+    for name, observations in (("some", edge_batches()), ("none", [[(4, None, 5, at(30), at(31))]])):
+        every = [row for batch in observations for row in batch]
+        spark.createDataFrame(every, schemas.EDGE_OBSERVATIONS).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        stream = stream_table(spark, scratch, name, schemas.EDGE_OBSERVATIONS)
+        clean = edge_streams.ingest_edges(stream, f"{scratch}/{name}-clean", f"{scratch}/{name}-bad", f"{scratch}/{name}-progress")
+        assert rows(clean) == (sorted(set(kept)) if name == "some" else [])
