@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -69,6 +70,16 @@ def test_factorization_beats_mean_on_held_out_entries(spark):
     assert model.factors().where("side = 'row'").count() == 60
 
 
+def test_factorization_takes_indices_of_any_size(spark):
+    far = lambda k: (-1) ** k * (10**12 + k)
+    cells = [(far(i), far(3 * j), float((i + 1) * (j - 4))) for i in range(12) for j in range(9) if (i + j) % 4]
+    entries = spark.createDataFrame(cells, "i long, j long, v double")
+    model = factorize(entries, rank=2, reg=0.001)
+    assert {(r.side, r.idx) for r in model.factors().collect()} == {("row", i) for i, _, _ in cells} | {("column", j) for _, j, _ in cells}
+    assert rmse(model.predict(entries)).first()[0] < 1
+    assert math.isnan(model.predict(spark.createDataFrame([(5, far(3))], "i long, j long")).first().prediction)
+
+
 def test_product_value_quantiles_rank_error(spark):
     rnd = random.Random(6)
     m = spark.createDataFrame([(rnd.randrange(40), rnd.randrange(30), float(rnd.randint(-9, 9))) for _ in range(600)],
