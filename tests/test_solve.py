@@ -11,6 +11,7 @@ import pytest
 from tessera.operators.matrix import similar_columns
 from tessera.operators.solve import column_weights
 from tessera.operators.timed import latest_departures
+from tessera.plans.steps import Steps
 
 
 def stored(rng, rows, columns, entries):
@@ -35,6 +36,16 @@ def test_column_weights_of_nothing(spark):
     assert column_weights(spark.createDataFrame([(1, 1, None)], "i long, j long, v double")).count() == 0
 
 
+def test_columns_of_unlike_lengths_take_few_steps(spark, monkeypatch):
+    dense = np.random.default_rng(5).normal(size=(40, 8)) * 4.0 ** np.arange(8)
+    cells = [(i, j, float(v)) for (i, j), v in np.ndenumerate(dense)]
+    measure, taken = Steps.measure, []
+    monkeypatch.setattr(Steps, "measure", lambda self, frame, **measures: taken.append(bool(measures)) or measure(self, frame, **measures))
+    got = {r.j: r.weight for r in column_weights(spark.createDataFrame(cells, "i long, j long, v double")).collect()}
+    assert [got[j] for j in range(8)] == pytest.approx(list(np.linalg.lstsq(dense, np.ones(40))[0]), rel=1e-4)
+    assert sum(taken) <= 12
+
+
 def test_similar_columns_equal_dense_cosines(spark):
     cells, dense = stored(random.Random(2), 20, 15, 90)
     cells += [(i, 50, 2 * v) for i, j, v in cells if j == 3 and v]  # ties with column 3
