@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.operators.skew import heavy_keys, heavy_keys_of, salted_join
+from tessera.operators.skew import dealt, heavy_keys, heavy_keys_of, join_dealt, salted_join
 from tessera.plans.rounds import RoundStore, StopRequested
 from tessera.session import checkpoint_root
 
@@ -56,17 +56,17 @@ def seed_distances(edges: DataFrame, source: int = 0, predecessors: bool = False
 
 
 def relax_offers(
-    edges: DataFrame, frontier: DataFrame, hot_tails: dict | None = None, with_tail: bool = False
+    edges: DataFrame, frontier: DataFrame, hot_tails: dict, with_tail: bool = False
 ) -> DataFrame:
     """Cheapest offer per head vertex from the frontier's out-edges.
 
-    Tails with a large share of the edges (``hot_tails``) are joined as salted
-    sub-keys; the minimum per head is partially aggregated before its shuffle.
+    ``edges`` are dealt by ``src`` with ``hot_tails``, the tails with a large share
+    of them, which are split into sub-keys; the minimum per head is partially aggregated before its shuffle.
     With ``with_tail`` the offer also names its edge's tail (``via``; the
     smaller tail among equal offers).
     """
     reached = frontier.select(F.col("id").alias("src"), F.col("distance").alias("d"))
-    priced = salted_join(edges, reached, "src", hot_tails or {}, {}, ["dst", "weight"], ["d"]).select(
+    priced = join_dealt(edges, reached, "src", hot_tails).select(
         "dst", "src", checked_sum(F.col("d"), F.col("weight")).alias("total")
     )
     if with_tail:
@@ -118,11 +118,12 @@ def relax(
     Predecessors also show a negative cycle while it is being walked: see
     :func:`has_cycle`. The search runs after 16 rounds, then 32, 64 and so on.
     """
-    graph = clean_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = clean_edges(edges)
+    hot_tails = heavy_keys(edges, "src")
+    graph = dealt(edges, "src", hot_tails, ["dst", "weight"]).persist(StorageLevel.MEMORY_AND_DISK)
     track = predecessors or rounds is None
     next_check = CYCLE_CHECK
     try:
-        hot_tails = heavy_keys(graph, "src")
         done = store.latest_round()
         if done is None:
             state = store.save(0, seed_distances(graph, source, track))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import connectivity
 from tessera.operators.paths import CYCLE_CHECK, apply_offers, has_cycle, relax_offers
+from tessera.operators.skew import dealt
 from tessera.plans.rounds import RoundStore
 from tessera.session import checkpoint_root, path_exists
 from tessera.streaming.sources import run_batches
@@ -50,10 +51,10 @@ class StreamingDistances:
             return
         new = batch.where(F.col("weight").isNotNull() & F.col("dst").isNotNull()).select("src", "weight", "dst")
         new.write.mode("append").parquet(self.edge_path)
-        graph = self.edges()
+        graph = dealt(self.edges(), "src", {}, []).persist()
         none = F.lit(None).cast("long").alias("pred")
         state = self.distances().select("id", "distance", F.lit(0).alias("changed"), none)
-        state = apply_offers(state, relax_offers(new, state, with_tail=True), 1).checkpoint()
+        state = apply_offers(state, relax_offers(dealt(new, "src", {}, []), state, {}, True), 1).checkpoint()
         rounds, next_check = 1, CYCLE_CHECK
         while not state.where(F.col("changed") == rounds).isEmpty():
             if rounds >= next_check:
@@ -61,8 +62,9 @@ class StreamingDistances:
                 if has_cycle(state.where(F.col("changed") > rounds // 2)):
                     raise ValueError("a negative-weight cycle is reachable from the source")
             frontier = state.where(F.col("changed") == rounds)
-            state = apply_offers(state, relax_offers(graph, frontier, with_tail=True), rounds + 1).checkpoint()
+            state = apply_offers(state, relax_offers(graph, frontier, {}, True), rounds + 1).checkpoint()
             rounds += 1
+        graph.unpersist()
         self.store.save(batch_id, state.select("id", "distance", F.lit(0).alias("changed")))
         self.store.flush()
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tessera.operators.relational import employee_department_untyped
-from tessera.operators.skew import heavy_keys, salted_join
+from tessera.operators.skew import dealt, heavy_keys, join_dealt, salted_join
 
 
 def bag(df):
@@ -43,3 +45,24 @@ def test_untyped_join_with_most_staff_in_one_department(spark):
     assert heavy_keys(e, "f2") and "_salt" in found._jdf.queryExecution().toString()
     names = {"7": ("seven", "old seven"), "10": ("ten",)}
     assert sorted(map(tuple, found.collect())) == sorted((n, name, a) for n, dno, a in staff for name in names.get(dno, ()))
+
+
+def test_dealt_rows_stay_where_they_are(spark):
+    links = spark.createDataFrame([(0 if k % 2 else k, k) for k in range(400)], "src long, dst long")
+    hot = heavy_keys(links, "src")
+    senders = spark.range(0, 400, 4).select(F.col("id").alias("src"), F.col("id").alias("label"))
+    kept = dealt(links, "src", hot, ["dst"]).persist()
+    sizes = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    for name in sizes:
+        spark.conf.set(name, "-1")
+    try:
+        kept.count()
+        joined = join_dealt(kept, senders, "src", hot)
+        assert hot and bag(joined) == bag(links.join(senders, "src"))
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+        assert plan.count("ENSURE_REQUIREMENTS") == 1  # the senders
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+        kept.unpersist()
