@@ -241,12 +241,9 @@ def incoming_edges(edges: DataFrame) -> DataFrame:
 
 def hop_counts(edges: DataFrame, store: RoundStore, source: int = 0) -> DataFrame:
     """Breadth-first search: fewest edges from the source to every reachable vertex."""
-    graph = (
-        edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        .select("src", "dst")
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    links = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+    hot_tails = heavy_keys(links, "src")
+    graph = dealt(links.distinct(), "src", hot_tails, ["dst"]).persist(StorageLevel.MEMORY_AND_DISK)
     spark = edges.sparkSession
     try:
         done = store.latest_round()
@@ -261,7 +258,7 @@ def hop_counts(edges: DataFrame, store: RoundStore, source: int = 0) -> DataFram
             if frontier.isEmpty():
                 return state
             reached = (
-                graph.join(frontier, "src")
+                join_dealt(graph, frontier, "src", hot_tails)
                 .select(F.col("dst").alias("id"))
                 .distinct()
                 .join(state.select("id"), "id", "left_anti")
