@@ -7,12 +7,17 @@ zero are kept.
 
 Scale notes
 -----------
-The product's join emits, per shared index s, (left entries at s) x (right
-entries at s) rows. Repeated coordinates are summed on each operand first,
-which is exact by distributivity and shrinks the join's inputs. A shared index
-with more partial products than an average shuffle partition is split into as
-many sub-keys as it fills (:func:`hot_shared_indices`), so its partial products are spread over many tasks instead of one; the per-cell sum
-is partially aggregated on the map side before its shuffle.
+Repeated coordinates are summed on each operand first, which is exact by
+distributivity and shrinks the join's inputs. The right operand's rows are packed
+into arrays, so each left entry meets a few long rows instead of many short ones.
+What they make travels to the task of its product row packed as before and is
+multiplied and added there; a partial product takes two numbers in the shuffle, not
+a row of its own. The number of tasks grows with the partial products, so a task's
+memory doesn't.
+
+A shared index with more partial products than an average shuffle partition is split
+into as many sub-keys as it fills (:func:`hot_shared_indices`). The cells of a product
+row that takes more than its share are dealt by row and column (:func:`_row_shares`).
 """
 
 from __future__ import annotations
@@ -26,6 +31,11 @@ from pyspark.sql.window import Window
 from tessera.operators.skew import partition_share, salted_join
 from tessera.schemas import require_columns
 
+#: As many entries of one row of the right operand travel together.
+_PACKED = 1024
+#: Partial products that one task adds up at most, and as many as make another task worthwhile.
+_MOST_TERMS, _FEW_TERMS = 2_000_000, 100_000
+
 
 def operands(entries: DataFrame, left: str = "M", right: str = "N") -> tuple[DataFrame, DataFrame]:
     """Split a ``(matrix, i, j, v)`` table into its two operands.
@@ -77,6 +87,26 @@ def partial_products(
     return joined.select("i", "shared", "j", (F.col("mv") * F.col("nv")).alias("v"))
 
 
+def _row_shares(m: DataFrame, n: DataFrame) -> tuple[int, list]:
+    """How many tasks shall add up the product, and the rows of M that make twice a task's share or more."""
+    lengths = n.groupBy(F.col("i").alias("j")).agg(F.count(F.lit(1)).alias("length"))
+    terms = m.join(lengths, "j").groupBy("i").agg(F.sum("length").alias("terms"))
+    seen = terms.agg(F.sum("terms").alias("total"), F.max("terms").alias("most")).first()
+    total, most = seen["total"] or 0, seen["most"] or 0
+    usual = round(1 / partition_share(m))
+    tasks = max(1, min(usual, math.ceil(total / _FEW_TERMS)), math.ceil(total / _MOST_TERMS))
+    if most * tasks < 2 * total or tasks == 1:
+        return tasks, []
+    return tasks, [row["i"] for row in terms.where(F.col("terms") * tasks >= 2 * total).where("i is not null").select("i").collect()]
+
+
+def _packed(n: DataFrame) -> DataFrame:
+    """``(shared, piece, js, vs)``: the rows of N as arrays of at most ``_PACKED`` entries."""
+    at = F.row_number().over(Window.partitionBy("i").orderBy("j")) - 1
+    pieces = n.withColumn("piece", F.floor(at / _PACKED)).groupBy("i", "piece").agg(F.collect_list(F.struct("j", "v")).alias("row"))
+    return pieces.select(F.col("i").alias("shared"), "piece", F.col("row.j").alias("js"), F.col("row.v").alias("vs"))
+
+
 def multiply(
     m: DataFrame, n: DataFrame, presum: bool = True, hot: tuple[dict, dict] | None = None
 ) -> DataFrame:
@@ -88,10 +118,22 @@ def multiply(
     here when not given) are split across tasks in the join.
     """
     m, n = m.where(F.col("v").isNotNull()), n.where(F.col("v").isNotNull())
+    # Repeats may make an index look hotter than it is, which does no harm, and needn't be added up for it.
+    hot_m, hot_n = hot if hot is not None else hot_shared_indices(m, n)
     if presum:
         m, n = sum_cells(m), sum_cells(n)
-    terms = partial_products(m, n, hot)
-    return terms.groupBy("i", "j").agg((F.sum("v") + F.lit(0.0)).alias("v"))
+    tasks, long_rows = _row_shares(m, n)
+    left = m.select("i", F.col("j").alias("shared"), F.col("v").alias("mv"))
+    met = salted_join(left, _packed(n), "shared", hot_m, hot_n, ["i", "mv"], ["piece"]).select("i", "mv", "js", "vs")
+
+    def added(rows: DataFrame) -> DataFrame:
+        terms = rows.select("i", "mv", F.inline(F.arrays_zip("js", "vs")).alias("j", "nv"))
+        return terms.groupBy("i", "j").agg((F.sum(F.col("mv") * F.col("nv")) + F.lit(0.0)).alias("v"))
+
+    if not long_rows:
+        return added(met.repartition(tasks, "i"))
+    long = F.coalesce(F.col("i").isin(long_rows), F.lit(False))
+    return added(met.where(~long).repartition(tasks, "i")).unionByName(added(met.where(long)))
 
 
 def product_summary(product: DataFrame) -> DataFrame:

@@ -167,6 +167,28 @@ def test_hot_indices_of_stored_operands_are_split(spark, data_dir):
     assert hot_m | hot_n == {s: math.ceil(200 * n / sum(terms.values())) for s, n in terms.items() if 200 * n > sum(terms.values())}
 
 
+def test_more_partial_products_take_more_tasks_and_a_long_row_is_spread(spark, monkeypatch):
+    rnd = np.random.default_rng(5)
+    # Row 0 of the product takes about half of the partial products.
+    m = [(0 if k % 2 else int(rnd.integers(1, 200)), k % 40, float(rnd.integers(-5, 6))) for k in range(400)]
+    n = [(int(s), int(j), float(rnd.integers(-5, 6))) for s, j in zip(rnd.integers(0, 40, 900), rnd.integers(0, 300, 900))]
+    mdf, ndf = frame(spark, m), frame(spark, n)
+    want = np.zeros((200, 40)), np.zeros((40, 300))
+    for entries, dense in zip((m, n), want):
+        for i, j, v in entries:
+            dense[i, j] += v
+    monkeypatch.setattr(mx, "_PACKED", 4)
+    monkeypatch.setattr(mx, "_MOST_TERMS", 200)
+    tasks, long_rows = mx._row_shares(mx.sum_cells(mdf), mx.sum_cells(ndf))
+    assert tasks > 8 and long_rows == [0]
+    product = mx.multiply(mdf, ndf)
+    assert product.rdd.getNumPartitions() > tasks
+    dense = want[0] @ want[1]
+    found = rows(product)
+    assert len({(i, j) for i, j, _ in found}) == len(found) == mx.partial_products(mdf, ndf).select("i", "j").distinct().count()
+    assert all(v == dense[i, j] for i, j, v in found)
+
+
 def test_null_values_give_no_cells(spark):
     m, n = frame(spark, [(0, 0, None), (1, 0, 2.0)]), frame(spark, [(0, 0, 3.0), (0, 1, None)])
     assert rows(mx.multiply(m, n)) == [(1, 0, 6.0)]
