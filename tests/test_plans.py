@@ -12,6 +12,7 @@ from tessera.jobs import matrix as mj
 from tessera.jobs import staff as sj
 from tessera.operators import matrix as mx
 from tessera.operators import paths
+from tessera.operators.strong import relabel
 from tessera.plans.rounds import RoundStore
 
 
@@ -50,3 +51,13 @@ def test_round_plans_do_not_grow(spark, scratch):
     short = len(plan_of(state, "simple"))
     state = paths.relax(edges, store, 0, 9)
     assert len(plan_of(state, "simple")) <= short + 64
+
+
+def test_relabelling_shuffles_links_for_its_joins_only(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(3, 4)], "src long, dst long")
+    groups = spark.createDataFrame([(4, 1), (7, 2)], "id long, component long")
+    renamed = relabel(links, groups)
+    assert "Aggregate" not in plan_of(renamed)
+    names = {4: 1, 7: 2}
+    expected = [(names.get(a, a), names.get(b, b)) for a, b in [(k, k + 1) for k in range(20)] + [(3, 4)]]
+    assert sorted((r["src"], r["dst"]) for r in renamed.collect()) == sorted(expected)

@@ -35,6 +35,8 @@ def test_salted_join_equals_plain_join(spark):
     for hl, hr in ((hot_left, {}), ({}, hot_right), (hot_left, hot_right), ({0: 7, 5: 3}, {0: 4, 5: 9})):
         salted = bag(salted_join(left, right, "k", hl, hr, ["a"], ["b"]).select("k", "a", "b"))
         assert salted == plain
+    kept = bag(salted_join(left, right, "k", hot_left, {}, ["a"], ["b"], "left").select("k", "a", "b"))
+    assert kept == bag(left.join(right, "k", "left").select("k", "a", "b")) and any(row[2] is None for row in kept)
 
 
 def test_untyped_join_with_most_staff_in_one_department(spark):
