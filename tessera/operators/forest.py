@@ -1,7 +1,8 @@
 """Minimum spanning forest of an undirected weighted graph, by Borůvka's rounds.
 
 Links are ordered by weight, then by their ends, so no two are equal and the forest
-is unique. In each round every group of vertices takes the first link that leaves it.
+is unique. They are sorted once; from then on a link's place, one number, stands for it.
+In each round every group of vertices takes the first link that leaves it.
 Such links belong to the forest, and the groups they join become one. At least half
 of the groups go in each round, so the number of rounds grows with the logarithm of
 the vertices. Between two groups only the first link is kept.
@@ -46,15 +47,14 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     Direction, repeated edges, edges from a vertex to itself and edges with a null play no part.
     """
     steps = Steps(edges.sparkSession, "forest")
-    order = F.struct("weight", "a", "b")
-    links, seen = steps.measure(
-        least_links(edges).select(F.col("a").alias("src"), F.col("b").alias("dst"), order.alias("link")), left=F.count("link")
-    )
+    # Each link is there once, so its place in the sorted links is the same however often a task runs.
+    ordered = least_links(edges).orderBy("weight", "a", "b").withColumn("link", F.monotonically_increasing_id())
+    known, seen = steps.measure(ordered, left=F.count("link"))
+    links = known.select(F.col("a").alias("src"), F.col("b").alias("dst"), "link")
     forest = links.select("link").limit(0)
     while seen["left"]:
         ways = F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("to")), F.struct(F.col("dst").alias("id"), F.col("src").alias("to")))
-        first = links.select(F.inline(ways), "link").groupBy("id").agg(F.min(F.struct("link", "to")).alias("first"))
-        first = steps.save(first.select("id", "first.to", "first.link"))
+        first = steps.save(links.select(F.inline(ways), "link").groupBy("id").agg(F.min_by("to", "link").alias("to"), F.min("link").alias("link")))
         forest = forest.union(first.select("link"))
         groups = _roots(first.select("id", "to"), steps)
         joined = relabel(links, groups).where("src <> dst")
@@ -63,4 +63,4 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
             left=F.count("link"),
         )
     # Both ends may have chosen a link.
-    return forest.distinct().select("link.a", "link.b", "link.weight")
+    return known.join(forest, "link", "left_semi").select("a", "b", "weight")
